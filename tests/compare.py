@@ -22,7 +22,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -33,7 +33,7 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, dt.date):
-        return v
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, dict):
@@ -47,8 +47,20 @@ def _norm(v):
     return v
 
 
+def _key_part(x):
+    if x is None:
+        return (0, "")
+    if isinstance(x, bool):
+        return (1, str(x))
+    if isinstance(x, (int, float)):
+        return (2, f"{float(x):+.6e}" if abs(x) >= 1e-300 else "0")
+    if isinstance(x, str):
+        return (3, x)
+    return (4, repr(x))
+
+
 def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", repr(round(x, 6)) if isinstance(x, float) else repr(x)) for x in row)
+    return tuple(_key_part(x) for x in row)
 
 
 def _close(a, b, tol):
