@@ -39,11 +39,13 @@ def is_true(text) -> F.Column:
     return F.coalesce(F.lower(text) == "true", F.lit(False))
 
 
-def decode_sensor_messages(msgs: DataFrame) -> DataFrame:
+def decode_sensor_messages(msgs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One typed row per distinct message: source metadata, ``value_ok``,
     and the reading fields typed (numbers from JSON numbers or numeric
-    text, integers truncated, bad text null)."""
-    dec = decode_json_fields(with_source_metadata(distinct_messages(msgs)), READING_FIELDS)
+    text, integers truncated, bad text null).  Streams deduplicate within
+    a watermark first and pass ``dedupe=False``."""
+    src = distinct_messages(msgs) if dedupe else msgs
+    dec = decode_json_fields(with_source_metadata(src), READING_FIELDS)
     typed = {f: as_long(F.col(f)) for f in _LONG_FIELDS}
     typed.update({f: as_int(F.col(f)) for f in _INT_FIELDS})
     typed.update({f: as_double(F.col(f)) for f in _DOUBLE_FIELDS})
