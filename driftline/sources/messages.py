@@ -59,6 +59,6 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 def to_messages(df: DataFrame, topic: str, key_col: str) -> DataFrame:
     """Rows as keyed JSON messages ``(topic, key, value)``; null fields are
     left out of each value."""
-    body = [c for c in df.columns if c != key_col] if key_col not in df.columns else df.columns
+    body = [c for c in df.columns if c != key_col]
     return df.select(F.lit(topic).alias("topic"), F.col(key_col).cast("string").alias("key"),
                      F.to_json(F.struct(*body), {"ignoreNullFields": "true"}).alias("value"))
