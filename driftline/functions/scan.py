@@ -38,6 +38,7 @@ class Run:
     op: str
     value: Column | str | None = None
     exclusive: bool = False
+    by: tuple[str, ...] = ()
 
     def column(self) -> Column:
         if self.value is None:
@@ -85,40 +86,63 @@ def _total(run: Run, order_struct: Column) -> Column:
     return F.max_by(v, F.when(v.isNotNull(), order_struct))
 
 
+_CACHED: list[DataFrame] = []
+
+
+def release() -> None:
+    """Drop the cached blocks of every scan made so far (call once their
+    results have been written)."""
+    while _CACHED:
+        _CACHED.pop().unpersist()
+
+
 def running(df: DataFrame, order: list[str], runs: list[Run], keys: list[str] | tuple = (),
             blocks: int | None = None) -> DataFrame:
     """Add one column per :class:`Run`, computed over rows of the same
-    ``keys`` that come before (and, unless exclusive, at) each row in
-    ``order``.
+    ``keys`` (plus the run's own ``by`` columns) that come before (and,
+    unless exclusive, at) each row in ``order``.
 
     ``order`` names columns sorted ascending with nulls first; it should be a
     total order (ties get an arbitrary order).  Key columns must not be null.
-    The range-partitioned rows are persisted once so that the block totals and
-    the block-local values see the same blocks; a lost cached block is
-    recomputed through the same partitioner, so block ids stay consistent.
+
+    The blocks are materialised once, when this is called: the input is
+    cached while the range partitioner samples it and the blocks are
+    written, then released, so the input is computed once.  Block totals
+    and block-local values read the same cached blocks; a lost cached block
+    is recomputed through the same partitioner, so block ids stay consistent.
     """
     keys = list(keys)
     spark = df.sparkSession
     n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(o) for o in order]
-    ranged = (df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (source.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
               .withColumn(_BLOCK, F.spark_partition_id())
               .persist(StorageLevel.MEMORY_AND_DISK))
-    part = [*keys, _BLOCK]
-    w = Window.partitionBy(*part).orderBy(*order_cols)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.select(
-        "*", *[_local(r, before if r.exclusive else upto).alias(f"_loc_{r.name}") for r in runs])
+    ranged.count()
+    source.unpersist()
+    _CACHED.append(ranged)
+    groups: dict[tuple[str, ...], list[Run]] = {}
+    for r in runs:
+        groups.setdefault(tuple(r.by), []).append(r)
+    local_cols = []
+    for extra, rs in groups.items():
+        w = Window.partitionBy(*keys, _BLOCK, *extra).orderBy(*order_cols)
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before = w.rowsBetween(Window.unboundedPreceding, -1)
+        local_cols += [_local(r, before if r.exclusive else upto).alias(f"_loc_{r.name}") for r in rs]
+    out = ranged.select("*", *local_cols)
     order_struct = F.struct(*order_cols)
-    totals = ranged.groupBy(*part).agg(*[_total(r, order_struct).alias(f"_tot_{r.name}") for r in runs])
-    wb = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))) \
-        .orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select(*part, *[_prefix(r, F.col(f"_tot_{r.name}"), wb).alias(f"_pre_{r.name}")
-                                    for r in runs])
-    # Plain equality on the block columns keeps the join aligned with the
-    # window's partitioning, so only the small prefix table is exchanged.
-    joined = local.join(prefix, on=part, how="left")
-    return joined.select(
+    for extra, rs in groups.items():
+        part = [*keys, _BLOCK, *extra]
+        totals = ranged.groupBy(*part).agg(*[_total(r, order_struct).alias(f"_tot_{r.name}") for r in rs])
+        grp = [*keys, *extra]
+        wb = (Window.partitionBy(*grp) if grp else Window.partitionBy(F.lit(0))) \
+            .orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        prefix = totals.select(*part, *[_prefix(r, F.col(f"_tot_{r.name}"), wb).alias(f"_pre_{r.name}") for r in rs])
+        # Plain equality on the block columns keeps the join aligned with the
+        # window's partitioning, so only the small prefix table is exchanged.
+        out = out.join(prefix, on=part, how="left")
+    return out.select(
         *df.columns,
         *[_combine(r, F.col(f"_pre_{r.name}"), F.col(f"_loc_{r.name}")).alias(r.name) for r in runs])

@@ -196,9 +196,9 @@ def recent_average(readings: DataFrame, buckets: int = RECENT_BUCKETS) -> DataFr
     first = readings.groupBy("sensor_id", "hour_key").agg(F.min("seq").alias("_first"))
     ranked = running(first, ["_first"], [Run("_r", "count")], keys=["sensor_id"])
     rows = readings.join(ranked.select("sensor_id", "hour_key", "_r"), ["sensor_id", "hour_key"])
-    rows = running(rows, ["seq"], [Run("_bsum", "sum", "volume"), Run("_bcnt", "count")],
-                   keys=["sensor_id", "hour_key"])
-    rows = running(rows, ["seq"], [Run("_m", "max", "_r")], keys=["sensor_id"])
+    rows = running(rows, ["seq"], [Run("_bsum", "sum", "volume", by=("hour_key",)),
+                                   Run("_bcnt", "count", by=("hour_key",)), Run("_m", "max", "_r")],
+                   keys=["sensor_id"])
     mean = F.col("_bsum") / F.col("_bcnt")
     write = F.col("_r") > F.col("_m") - buckets
     slot = F.col("_r") % buckets
