@@ -68,11 +68,13 @@ def hashtag_window_job(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def hashtag_counter_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Preview of every tweet with a target tag, and the running count."""
+    """Read the tweet topic as a stream from its earliest offset, keep
+    tweets with a target tag, store a preview of each and the running count
+    (restartable from the checkpoint); returns the stored previews."""
+    from driftline.streaming.social_stream import run_hashtag_stream
     out = output_dir or new_output_dir(spark, "hashtag_counter")
-    tweets = _tweets(spark, data_dir)
-    write_parquet(tweets.agg(F.count_if("matches").alias("matching_tweets")), f"{out}/total_matching_tweets")
-    return write_parquet(S.tweet_preview(tweets), f"{out}/previews")
+    stored = run_hashtag_stream(spark, f"{data_dir.rstrip('/')}/tweet_messages.parquet", out, windows=False)
+    return stored["previews"]
 
 
 def _comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,13 +127,13 @@ def engagement_window_job(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def comment_counter_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Preview of every decodable comment; running counts of all and of
-    liked comments are written beside it."""
+    """Read the comment topic as a stream, store a preview of every
+    decodable comment and running counts of all and of liked comments
+    (restartable from the checkpoint); returns the stored previews."""
+    from driftline.streaming.social_stream import run_comment_stream
     out = output_dir or new_output_dir(spark, "comment_counter")
-    comments = write_parquet(_comments(spark, data_dir), f"{out}/comments")
-    write_parquet(comments.agg(F.count(F.lit(1)).alias("comments"),
-                               F.count_if(F.col("num_likes") > 0).alias("liked")), f"{out}/running_counts")
-    return write_parquet(S.comment_preview(comments), f"{out}/previews")
+    stored = run_comment_stream(spark, f"{data_dir.rstrip('/')}/comment_messages.parquet", out, windows=False)
+    return stored["previews"]
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:

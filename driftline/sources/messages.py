@@ -62,3 +62,22 @@ def to_messages(df: DataFrame, topic: str, key_col: str) -> DataFrame:
     body = [c for c in df.columns if c != key_col]
     return df.select(F.lit(topic).alias("topic"), F.col(key_col).cast("string").alias("key"),
                      F.to_json(F.struct(*body), {"ignoreNullFields": "true"}).alias("value"))
+
+
+def kafka_messages(kafka_df: DataFrame) -> DataFrame:
+    """Kafka source rows (``key``, ``value``, ``topic``, ``partition``,
+    ``offset``, ``timestamp``) in the message layout used by the decoders."""
+    return kafka_df.select(
+        "topic", F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
+        F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("msg_value"),
+        F.col("timestamp").alias("msg_time"))
+
+
+def read_kafka(spark: SparkSession, servers: str, topics: list[str], streaming: bool = True,
+               starting_offsets: str = "earliest") -> DataFrame:
+    """Subscribe to ``topics`` from the earliest offset (needs the Spark
+    Kafka connector on the classpath)."""
+    reader = spark.readStream if streaming else spark.read
+    raw = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets).load())
+    return kafka_messages(raw)
