@@ -149,3 +149,17 @@ def sampled_degree_stats(edges: DataFrame, by: list[str] = (), fractions=SAMPLE_
     st = stats_from_distribution(dist, keys)
     return st.select(*by, "fraction", "total_edges", "total_nodes", "max_in_degree", "avg_in_degree",
                      "median_in_degree")
+
+
+def compare_graphs(named_edges: dict[str, DataFrame], tagged: bool = False) -> DataFrame:
+    """One row per named edge table: edges, nodes, max, mean and median
+    in-degree, all graphs in one job (the tables are unioned under a
+    ``dataset`` column, so one aggregation serves them all).  With
+    ``tagged=True`` the tables already carry their ``dataset`` names."""
+    parts = [e.select("dataset", "source", "target") if tagged
+             else e.select(F.lit(name).alias("dataset"), "source", "target") for name, e in named_edges.items()]
+    edges = parts[0]
+    for p in parts[1:]:
+        edges = edges.unionByName(p)
+    return degree_stats(edges, ["dataset"]).select(
+        "dataset", "total_edges", "total_nodes", "max_in_degree", "avg_in_degree", "median_in_degree")

@@ -102,3 +102,14 @@ def hadoop_in_degree_job(spark: SparkSession, data_dir: str, output_dir: str | N
     write_degree_text(deg, f"{out}/in_degree")
     return (spark.read.csv(f"{out}/in_degree", sep="\t", schema="node_id string, in_degree long, dataset string")
             .select("dataset", "node_id", "in_degree"))
+
+
+def compare_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every graph side by side: each dataset of ``graph_edges``, each
+    dataset parsed from the raw edge files (named ``<dataset>_files``), and
+    the part-to-order graph of ``lineitem`` (named ``part_order``)."""
+    files = E.read_edge_files(table(spark, data_dir, "edge_lines")).select(
+        F.concat("dataset", F.lit("_files")).alias("dataset"), "source", "target")
+    li = table(spark, data_dir, "lineitem").select(
+        F.lit("part_order").alias("dataset"), F.col("l_partkey").alias("source"), F.col("l_orderkey").alias("target"))
+    return D.compare_graphs({"": _graph_edges(spark, data_dir).unionByName(files).unionByName(li)}, tagged=True)

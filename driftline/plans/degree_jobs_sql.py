@@ -98,3 +98,16 @@ EDGE_FILE_IN_DEGREE_JOB = _stats(
 HADOOP_IN_DEGREE_JOB = r"""
 WITH t AS (SELECT dataset, regexp_extract_all(line, '[^ \t\r\n]+') AS tok FROM edge_lines)
 SELECT dataset, tok[2] AS node_id, count(*) AS in_degree FROM t WHERE len(tok) = 2 GROUP BY dataset, tok[2]"""
+
+COMPARE_GRAPHS = """
+WITH files AS (SELECT dataset || '_files' AS dataset, source, target FROM (""" + READ_EDGE_FILES + """)),
+e AS (
+  SELECT dataset, source, target FROM graph_edges WHERE source IS NOT NULL AND target IS NOT NULL
+  UNION ALL SELECT * FROM files
+  UNION ALL SELECT 'part_order', l_partkey, l_orderkey FROM lineitem WHERE l_partkey IS NOT NULL AND l_orderkey IS NOT NULL),
+d AS (SELECT dataset, target, count(*) AS in_degree FROM e GROUP BY dataset, target),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY in_degree) AS rn,
+             count(*) OVER (PARTITION BY dataset) AS n FROM d)
+SELECT dataset, sum(in_degree)::BIGINT AS total_edges, count(*) AS total_nodes, max(in_degree) AS max_in_degree,
+       avg(in_degree) AS avg_in_degree, min(in_degree) FILTER (WHERE rn * 2 >= n) AS median_in_degree
+FROM r GROUP BY dataset"""

@@ -38,6 +38,12 @@ def describe_network_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.describe_samples(network_samples(spark, data_dir), ["kb_in", "kb_out"])
 
 
+def describe_cpu_memory_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, quartiles and extremes of busy CPU and used
+    memory per run."""
+    return L.describe_samples(cpu_memory_samples(spark, data_dir), ["busy_cpu", "used_mib"])
+
+
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir, [BEFORE_RUN, AFTER_RUN])
     top = L.cpu_memory_samples(lines)

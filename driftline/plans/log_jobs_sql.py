@@ -68,6 +68,14 @@ SELECT run, metric, count(*) AS count, avg(value) AS mean, stddev_samp(value) AS
        max(value) AS max
 FROM lg GROUP BY run, metric"""
 
+DESCRIBE_CPU_MEMORY_SAMPLES = "WITH " + _TOP + """,
+lg AS (SELECT run, 'busy_cpu' AS metric, busy_cpu AS value FROM top
+       UNION ALL SELECT run, 'used_mib', used_mib FROM top)
+SELECT run, metric, count(*) AS count, avg(value) AS mean, stddev_samp(value) AS stddev, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+       max(value) AS max
+FROM lg WHERE value IS NOT NULL GROUP BY run, metric"""
+
 COMPARE_RUNS = "WITH " + _TOP + "," + _NET + "," + _DISK + """
 SELECT 'user_cpu' AS metric, avg(user_cpu) FILTER (WHERE run = 'r00000_mail_net_before') AS before_value,
        avg(user_cpu) FILTER (WHERE run = 'r00001_mail_net_after') AS after_value FROM top
