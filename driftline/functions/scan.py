@@ -89,6 +89,13 @@ def _total(run: Run, order_struct: Column) -> Column:
 _CACHED: list[DataFrame] = []
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Cache ``df`` for several consumers until :func:`release` is called."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _CACHED.append(kept)
+    return kept
+
+
 def release() -> None:
     """Drop the cached blocks of every scan made so far (call once their
     results have been written)."""

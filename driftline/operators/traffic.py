@@ -10,6 +10,7 @@ so a hot sensor or date is spread over many tasks instead of one.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,15 +43,20 @@ def is_true(text) -> F.Column:
 def decode_sensor_messages(msgs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One typed row per distinct message: source metadata, ``value_ok``,
     and the reading fields typed (numbers from JSON numbers or numeric
-    text, integers truncated, bad text null).  Streams deduplicate within
-    a watermark first and pass ``dedupe=False``."""
-    src = distinct_messages(msgs) if dedupe else msgs
-    dec = decode_json_fields(with_source_metadata(src), READING_FIELDS)
+    text, integers truncated, bad text null).
+
+    The JSON is parsed in the scan tasks, before the deduplicating shuffle,
+    and the raw value is carried on only for messages that failed to decode,
+    so the shuffle moves typed columns rather than JSON text.  Streams
+    deduplicate within a watermark first and pass ``dedupe=False``."""
+    dec = decode_json_fields(with_source_metadata(msgs), READING_FIELDS)
     typed = {f: as_long(F.col(f)) for f in _LONG_FIELDS}
     typed.update({f: as_int(F.col(f)) for f in _INT_FIELDS})
     typed.update({f: as_double(F.col(f)) for f in _DOUBLE_FIELDS})
     typed["heavy_vehicle"] = F.when(F.col("value_ok"), is_true(F.col("heavy_vehicle")))
-    return dec.withColumns(typed)
+    typed["msg_value"] = F.when(~F.col("value_ok"), F.col("msg_value"))
+    out = dec.withColumns(typed)
+    return distinct_messages(out) if dedupe else out
 
 
 DECODED_COLUMNS = ["kafka_topic", "kafka_partition", "kafka_offset", "key", "value_ok", "record_id",
@@ -160,12 +166,13 @@ def availability_changelog(readings: DataFrame, every: int = 10, unit: str = "ho
     distinct windows of its sensor and date is a positive multiple of
     ``every``.  The running distinct count is a running sum of first
     sightings, so it is decomposable like any other sum."""
-    keyed = readings.withColumn("_w", _window_of(unit))
+    keyed = readings.withColumn("_w", _window_of(unit)).persist(StorageLevel.MEMORY_AND_DISK)
     first = keyed.groupBy("sensor_id", "date_key", "_w").agg(F.min("seq").alias("_first"))
     marked = keyed.join(first, ["sensor_id", "date_key", "_w"]) \
         .withColumn("_new", (F.col("seq") == F.col("_first")).cast("long"))
     r = running(marked.select("seq", "sensor_id", "date_key", "_new"), ["seq"],
                 [Run("received_windows", "sum", "_new")], keys=["sensor_id", "date_key"])
+    keyed.unpersist()
     hit = r.filter((F.col("received_windows") > 0) & (F.col("received_windows") % every == 0))
     return hit.select("seq", "sensor_id", F.col("date_key").alias("date"),
                       round_ratio_half_even(F.col("received_windows") * 100, F.lit(TOTAL_WINDOWS), 2)
@@ -193,12 +200,14 @@ def recent_average(readings: DataFrame, buckets: int = RECENT_BUCKETS) -> DataFr
     exactly the last ``buckets`` buckets, with late readings of those buckets
     updating their means, and no self-join is needed.
     """
-    first = readings.groupBy("sensor_id", "hour_key").agg(F.min("seq").alias("_first"))
+    src = readings.persist(StorageLevel.MEMORY_AND_DISK)
+    first = src.groupBy("sensor_id", "hour_key").agg(F.min("seq").alias("_first"))
     ranked = running(first, ["_first"], [Run("_r", "count")], keys=["sensor_id"])
-    rows = readings.join(ranked.select("sensor_id", "hour_key", "_r"), ["sensor_id", "hour_key"])
+    rows = src.join(ranked.select("sensor_id", "hour_key", "_r"), ["sensor_id", "hour_key"])
     rows = running(rows, ["seq"], [Run("_bsum", "sum", "volume", by=("hour_key",)),
                                    Run("_bcnt", "count", by=("hour_key",)), Run("_m", "max", "_r")],
                    keys=["sensor_id"])
+    src.unpersist()
     mean = F.col("_bsum") / F.col("_bcnt")
     write = F.col("_r") > F.col("_m") - buckets
     slot = F.col("_r") % buckets

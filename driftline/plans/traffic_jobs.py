@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.functions.scan import keep
 from driftline.operators import report as R
 from driftline.operators import sensor_export as X
 from driftline.operators import traffic as T
@@ -79,7 +80,7 @@ def volume_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.traffic_alerts(_readings(spark, data_dir))
+    return T.traffic_alerts(keep(_readings(spark, data_dir)))
 
 
 def retain_recent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def traffic_metrics_store_job(spark: SparkSession, data_dir: str, output_dir: st
     """Publish every metric and alert update as tagged messages, route them
     into four date-partitioned tables, and count the rows each date holds."""
     out = output_dir or new_output_dir(spark, "traffic_metrics_store")
-    readings = _readings(spark, data_dir)
+    readings = write_parquet(_readings(spark, data_dir), f"{out}/readings")
     msgs = metric_messages(
         T.hourly_average_changelog(readings), T.daily_peak_changelog(readings),
         T.availability_changelog(readings), T.traffic_alerts(readings))
@@ -121,7 +122,7 @@ def traffic_daily_report_job(spark: SparkSession, data_dir: str, output_dir: str
     """Per date: peak, availability summary and alert count from final
     metric rows; the report's rankings and histograms are written beside it."""
     out = output_dir or new_output_dir(spark, "traffic_daily_report")
-    readings = _readings(spark, data_dir)
+    readings = write_parquet(_readings(spark, data_dir), f"{out}/readings")
     hourly = write_parquet(T.hourly_average(readings), f"{out}/hourly_averages")
     avail = write_parquet(T.sensor_availability(readings), f"{out}/sensor_availability")
     peaks = write_parquet(T.daily_peak(readings), f"{out}/daily_peaks")
@@ -147,7 +148,7 @@ def availability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.recent_alerts(traffic_alerts(spark, data_dir))
+    return R.recent_alerts(keep(traffic_alerts(spark, data_dir)))
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
