@@ -19,7 +19,10 @@ def _tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _late_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.with_lateness(_tweets(spark, data_dir), _LATE)
+    # Only the columns the windows need go through the cached scan.
+    slim = _tweets(spark, data_dir).select("topic", "msg_partition", "msg_offset", "msg_time", "event_time", "tags",
+                                           "matches")
+    return S.with_lateness(slim, _LATE)
 
 
 def tweet_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +62,7 @@ def hashtag_window_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Target tags per 5-second window without late tweets; matching tweets
     per 5 seconds and the 10-second rate are written beside it."""
     out = output_dir or new_output_dir(spark, "hashtag_windows")
-    late = write_parquet(_late_tweets(spark, data_dir).drop("description"), f"{out}/tweet_lateness")
+    late = write_parquet(_late_tweets(spark, data_dir), f"{out}/tweet_lateness")
     write_parquet(S.window_counts(late, 5, F.col("matches") & ~F.col("late_5s"), "matching_tweets"),
                   f"{out}/matching_tweet_windows")
     write_parquet(S.window_counts(late, 10, F.col("matches") & ~F.col("late_10s"), "matching_tweets")
@@ -82,7 +85,9 @@ def _comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _late_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.with_lateness(_comments(spark, data_dir), {"late_30s": 30, "late_60s": 60})
+    slim = _comments(spark, data_dir).select("topic", "msg_partition", "msg_offset", "msg_time", "event_time",
+                                             "num_likes", "tier")
+    return S.with_lateness(slim, {"late_30s": 30, "late_60s": 60})
 
 
 def comment_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +125,7 @@ def engagement_window_job(spark: SparkSession, data_dir: str, output_dir: str |
     previews and the running total are written beside it."""
     out = output_dir or new_output_dir(spark, "engagement_windows")
     late = write_parquet(_late_comments(spark, data_dir), f"{out}/comment_lateness")
-    write_parquet(S.comment_preview(late), f"{out}/previews")
+    write_parquet(S.comment_preview(_comments(spark, data_dir)), f"{out}/previews")
     write_parquet(late.agg(F.count(F.lit(1)).alias("comments")), f"{out}/total_comments")
     return write_parquet(S.window_counts(late, 30, ~F.col("late_30s"), "comments", keys=["tier"]),
                          f"{out}/engagement_windows")
