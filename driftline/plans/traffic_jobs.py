@@ -11,7 +11,7 @@ from driftline.operators import report as R
 from driftline.operators import sensor_export as X
 from driftline.operators import traffic as T
 from driftline.session import new_output_dir, table
-from driftline.sources.metrics import metric_messages, route_metrics, store_metric_tables
+from driftline.sources.metrics import metric_messages
 from driftline.sources.sinks import write_csv, write_json_lines, write_parquet
 
 RETAIN_AS_OF = "2025-03-31T00:00:00Z"
@@ -101,15 +101,17 @@ def traffic_stream_metrics_job(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def traffic_metrics_store_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every metric and alert update as tagged messages, route them
-    into four date-partitioned tables, and count the rows each date holds."""
+    """Publish every metric and alert update as tagged messages, consume
+    them as a stream that routes each micro-batch into four date-partitioned
+    tables (idempotent per batch), and count the rows each date holds."""
     out = output_dir or new_output_dir(spark, "traffic_metrics_store")
     readings = write_parquet(_readings(spark, data_dir), f"{out}/readings")
     msgs = metric_messages(
         T.hourly_average_changelog(readings), T.daily_peak_changelog(readings),
         T.availability_changelog(readings), T.traffic_alerts(readings))
-    msgs = write_parquet(msgs, f"{out}/messages")
-    tables = store_metric_tables(route_metrics(msgs), f"{out}/tables", batch_id=0)
+    write_parquet(msgs, f"{out}/messages")
+    from driftline.streaming.metrics_store import run_metrics_store_stream
+    tables = run_metrics_store_stream(spark, f"{out}/messages", out)
     parts = [t.groupBy("date").agg(F.count(F.lit(1)).alias("stored_rows"))
              .select(F.lit(name).alias("table_name"), "date", "stored_rows") for name, t in tables.items()]
     result = parts[0]

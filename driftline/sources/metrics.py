@@ -101,10 +101,20 @@ def route_metrics(msgs: DataFrame) -> dict[str, DataFrame]:
 def store_metric_tables(tables: dict[str, DataFrame], path: str, batch_id: int) -> dict[str, DataFrame]:
     """Write each table for one batch (idempotent per ``batch_id``) and
     return every stored batch of each table."""
-    stored = {}
     for name, df in tables.items():
+        df.write.mode("overwrite").partitionBy("date").parquet(f"{path}/{name}/batch={int(batch_id)}")
+    return read_metric_tables(next(iter(tables.values())).sparkSession, path)
+
+
+def read_metric_tables(spark, path: str) -> dict[str, DataFrame]:
+    """Every stored batch of the four tables under ``path`` (a table with
+    no batch yet is empty)."""
+    stored = {}
+    for name, schema in _SCHEMAS.items():
+        full = T.StructType(list(schema.fields) + [T.StructField("batch", T.IntegerType())])
         target = f"{path}/{name}"
-        df.write.mode("overwrite").partitionBy("date").parquet(f"{target}/batch={int(batch_id)}")
-        schema = T.StructType(list(_SCHEMAS[name].fields) + [T.StructField("batch", T.IntegerType())])
-        stored[name] = df.sparkSession.read.schema(schema).option("basePath", target).parquet(target)
+        try:
+            stored[name] = spark.read.schema(full).option("basePath", target).parquet(target)
+        except Exception:
+            stored[name] = spark.createDataFrame([], full)
     return stored

@@ -41,3 +41,17 @@ def test_changelog_last_row_equals_final(spark, data_root):
     last_peak = peaks.groupBy("date").agg(F.max_by(F.struct("peak_volume", "peak_intersection", "seq"), "seq")
                                           .alias("r")).select("date", "r.*")
     assert _rows(last_peak) == _rows(T.daily_peak(readings))
+
+
+def test_metrics_store_stream_is_idempotent(spark, data_root, scratch_dir):
+    from driftline.sources.metrics import metric_messages
+    from driftline.streaming.metrics_store import run_metrics_store_stream
+    data_dir = f"{data_root}/sf0.001"
+    readings = T.traffic_readings(T.decode_sensor_messages(table(spark, data_dir, "sensor_messages")))
+    msgs = metric_messages(T.hourly_average_changelog(readings), T.daily_peak_changelog(readings),
+                           T.availability_changelog(readings), T.traffic_alerts(readings))
+    msgs.write.parquet(f"{scratch_dir}/messages")
+    first = {k: v.count() for k, v in run_metrics_store_stream(spark, f"{scratch_dir}/messages", scratch_dir).items()}
+    assert first["hourly_averages"] == readings.count()
+    again = {k: v.count() for k, v in run_metrics_store_stream(spark, f"{scratch_dir}/messages", scratch_dir).items()}
+    assert again == first
