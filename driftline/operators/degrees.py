@@ -163,3 +163,12 @@ def compare_graphs(named_edges: dict[str, DataFrame], tagged: bool = False) -> D
         edges = edges.unionByName(p)
     return degree_stats(edges, ["dataset"]).select(
         "dataset", "total_edges", "total_nodes", "max_in_degree", "avg_in_degree", "median_in_degree")
+
+
+def out_degree_stats(edges: DataFrame, by: list[str] = ()) -> DataFrame:
+    """Edge and node totals and exact out-degree statistics, over nodes with
+    at least one outgoing edge (the same definitions as the in-degree ones)."""
+    dist = degree_distribution(out_degree(edges, by), by, degree_col="out_degree")
+    st = stats_from_distribution(dist, by)
+    return st.select(*by, "total_edges", "total_nodes",
+                     *[F.col(f"{s}_in_degree").alias(f"{s}_out_degree") for s in ("max", "min", "avg", "median", "p95")])

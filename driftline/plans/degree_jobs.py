@@ -113,3 +113,13 @@ def compare_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     li = table(spark, data_dir, "lineitem").select(
         F.lit("part_order").alias("dataset"), F.col("l_partkey").alias("source"), F.col("l_orderkey").alias("target"))
     return D.compare_graphs({"": _graph_edges(spark, data_dir).unionByName(files).unionByName(li)}, tagged=True)
+
+
+def out_degree_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact out-degree statistics per dataset."""
+    return D.out_degree_stats(_graph_edges(spark, data_dir), BY)
+
+
+def edge_file_separators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw edge file: the separator chosen and how many lines parsed."""
+    return E.edge_file_separators(table(spark, data_dir, "edge_lines"))

@@ -58,7 +58,7 @@ SELECT in_degree, count(*) AS node_count FROM (
   WHERE l_partkey IS NOT NULL AND l_orderkey IS NOT NULL GROUP BY l_orderkey)
 GROUP BY in_degree"""
 
-READ_EDGE_FILES = r"""
+_PROBE = r"""
 WITH l AS (
   SELECT dataset, file_name, line_no, regexp_replace(line, '\r$', '') AS t FROM edge_lines),
 f AS (
@@ -76,7 +76,9 @@ ok AS (
 sep AS (
   SELECT file_name,
          CASE WHEN bool_or(ok0) THEN 0 WHEN bool_or(ok1) THEN 1 WHEN bool_or(ok2) THEN 2 END AS s
-  FROM ok GROUP BY file_name),
+  FROM ok GROUP BY file_name)"""
+
+READ_EDGE_FILES = _PROBE + """,
 picked AS (
   SELECT ok.dataset, ok.file_name, ok.line_no,
          CASE sep.s WHEN 0 THEN f0 WHEN 1 THEN f1 ELSE f2 END AS fs,
@@ -85,6 +87,16 @@ picked AS (
 SELECT dataset, file_name, line_no, CAST(fs[1] AS BIGINT) AS source, CAST(fs[2] AS BIGINT) AS target
 FROM picked WHERE good"""
 
+EDGE_FILE_SEPARATORS = _PROBE + """,
+picked AS (
+  SELECT ok.dataset, ok.file_name,
+         CASE sep.s WHEN 0 THEN 'tab' WHEN 1 THEN 'space' WHEN 2 THEN 'comma' END AS separator,
+         coalesce(CASE sep.s WHEN 0 THEN ok0 WHEN 1 THEN ok1 WHEN 2 THEN ok2 END, false) AS good
+  FROM ok JOIN sep USING (file_name))
+SELECT dataset, file_name, any_value(separator) AS separator, count(*) AS candidate_lines,
+       count(*) FILTER (WHERE good) AS parsed_lines, count(*) FILTER (WHERE NOT good) AS skipped_lines
+FROM picked GROUP BY dataset, file_name"""
+
 EDGE_FILE_PROFILE = r"""
 SELECT dataset, file_name, count(*) AS total_lines,
        count(*) FILTER (WHERE length(regexp_replace(line, '^\s+|\s+$', '', 'g')) > 0
@@ -111,3 +123,14 @@ r AS (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY in_degree) AS r
 SELECT dataset, sum(in_degree)::BIGINT AS total_edges, count(*) AS total_nodes, max(in_degree) AS max_in_degree,
        avg(in_degree) AS avg_in_degree, min(in_degree) FILTER (WHERE rn * 2 >= n) AS median_in_degree
 FROM r GROUP BY dataset"""
+
+OUT_DEGREE_STATS = """
+WITH d AS (SELECT dataset, source, count(*) AS out_degree FROM graph_edges
+           WHERE source IS NOT NULL AND target IS NOT NULL GROUP BY dataset, source),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY out_degree) AS rn,
+             count(*) OVER (PARTITION BY dataset) AS n FROM d)
+SELECT dataset, sum(out_degree)::BIGINT AS total_edges, count(*) AS total_nodes, max(out_degree) AS max_out_degree,
+       min(out_degree) AS min_out_degree, avg(out_degree) AS avg_out_degree,
+       min(out_degree) FILTER (WHERE rn * 2 >= n) AS median_out_degree,
+       min(out_degree) FILTER (WHERE rn * 100 >= n * 95) AS p95_out_degree
+FROM r GROUP BY dataset"""
