@@ -146,13 +146,14 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def run_traffic_metrics_stream(spark: SparkSession, messages_path: str, out: str,
-                               source_is_table_file: bool = True) -> dict[str, DataFrame]:
+                               source_is_table_file: bool = True, max_files: int | None = None) -> dict[str, DataFrame]:
     """Run the three queries until the available input is consumed (a
     restart continues from the checkpoints) and return the stored outputs:
     final ``hourly`` rows, ``availability`` and ``peaks`` changelogs and
-    ``alerts``."""
+    ``alerts``.  ``max_files`` bounds the files per micro-batch, and so
+    the rows any one sensor or date hands to its state function at once."""
     path = table_glob(messages_path) if source_is_table_file else messages_path
-    readings = stream_readings(stream_source(spark, path))
+    readings = stream_readings(stream_source(spark, path, max_files=max_files))
     hourly = readings.groupBy("sensor_id", "hour_key").agg(
         F.sum("volume").alias("total_volume"), F.count(F.lit(1)).alias("record_count"),
         F.max_by(F.struct("intersection_name", "read_time"), "seq").alias("_last"))

@@ -55,3 +55,37 @@ def test_metrics_store_stream_is_idempotent(spark, data_root, scratch_dir):
     assert first["hourly_averages"] == readings.count()
     again = {k: v.count() for k, v in run_metrics_store_stream(spark, f"{scratch_dir}/messages", scratch_dir).items()}
     assert again == first
+
+
+def test_state_carries_across_micro_batches(spark, data_root, scratch_dir):
+    """Messages cut into files by send order, one file per trigger: the
+    keyed state must give the same changelogs as the batch operators."""
+    import os
+    import time
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    data_dir = f"{data_root}/sf0.001"
+    msgs = table(spark, data_dir, "sensor_messages")
+    pdf = msgs.withColumn("_seq", F.coalesce(F.get_json_object("msg_value", "$.sequence_id").try_cast("long"),
+                                             F.lit(0))).toPandas()
+    folder = os.path.join(scratch_dir, "incoming")
+    os.makedirs(folder)
+    pdf["_part"] = pdf["_seq"] // 150
+    for i, (_, part) in enumerate(sorted(pdf.groupby("_part"), key=lambda x: x[0])):
+        part = part.drop(columns=["_seq", "_part"])
+        schema = pa.schema([("topic", pa.string()), ("msg_partition", pa.int32()), ("msg_offset", pa.int64()),
+                            ("msg_key", pa.string()), ("msg_value", pa.string()),
+                            ("msg_time", pa.timestamp("us", tz="UTC"))])
+        table_part = pa.Table.from_pandas(part, schema=schema, preserve_index=False)
+        pq.write_table(table_part, os.path.join(folder, f"part-{i:04d}.parquet"))
+        time.sleep(0.05)
+    got = run_traffic_metrics_stream(spark, folder, f"{scratch_dir}/out", source_is_table_file=False, max_files=1)
+    batches = spark.read.parquet(f"{scratch_dir}/out/hourly_updates").select("batch").distinct().count()
+    assert batches > 1
+    readings = T.traffic_readings(T.decode_sensor_messages(msgs))
+    assert_same(got["hourly"].select(*T.HOURLY_COLUMNS), T.hourly_average(readings).select(*T.HOURLY_COLUMNS).toPandas())
+    assert_same(got["availability"], T.availability_changelog(readings).toPandas())
+    assert_same(got["peaks"], T.daily_peak_changelog(readings).toPandas())
+    assert_same(got["alerts"], T.traffic_alerts(readings).toPandas())
