@@ -11,7 +11,7 @@ so a hot sensor or date is spread over many tasks instead of one.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.numeric import as_double, as_int, as_long, round_ratio_half_even
@@ -202,7 +202,10 @@ def recent_average(readings: DataFrame, buckets: int = RECENT_BUCKETS) -> DataFr
     """
     src = readings.persist(StorageLevel.MEMORY_AND_DISK)
     first = src.groupBy("sensor_id", "hour_key").agg(F.min("seq").alias("_first"))
-    ranked = running(first, ["_first"], [Run("_r", "count")], keys=["sensor_id"])
+    # One row per sensor and hour: a sensor's bucket count is bounded by the
+    # hours its data spans, not by its number of readings, so a plain window
+    # per sensor is safe here even for the busiest sensor.
+    ranked = first.withColumn("_r", F.row_number().over(Window.partitionBy("sensor_id").orderBy("_first")))
     rows = src.join(ranked.select("sensor_id", "hour_key", "_r"), ["sensor_id", "hour_key"])
     rows = running(rows, ["seq"], [Run("_bsum", "sum", "volume", by=("hour_key",)),
                                    Run("_bcnt", "count", by=("hour_key",)), Run("_m", "max", "_r")],
