@@ -23,3 +23,11 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
         F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
     ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def read_log_lines(spark: SparkSession, paths: str | list[str], tool: str) -> DataFrame:
+    """Monitor log files as ``(run, tool, line_no, line)``: one run per file,
+    named by the file name without its extension."""
+    lines = read_text_lines(spark, paths)
+    return lines.select(F.regexp_replace("file_name", r"\.[^.]*$", "").alias("run"), F.lit(tool).alias("tool"),
+                        "line_no", "line")

@@ -94,3 +94,31 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = edges._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<dataset:string,source:bigint,target:bigint>" in plan
     assert "PartialAggregate" in plan or "partial_count" in plan
+
+
+def test_csv_records_keep_multi_line_cells(spark, scratch_dir):
+    from driftline.sources.records import read_records_csv
+    with open(os.path.join(scratch_dir, "posts.csv"), "w") as f:
+        f.write('id,text,likes\n1,"two\nlines",3\n2,"say ""hi""",\n')
+    rows = sorted(tuple(r) for r in read_records_csv(spark, os.path.join(scratch_dir, "posts.csv")).collect())
+    assert rows == [("1", "two\nlines", "3"), ("2", 'say "hi"', None)]
+
+
+def test_json_lines_and_messages_round_trip(spark, scratch_dir):
+    from driftline.sources.records import read_jsonl, write_messages
+    with open(os.path.join(scratch_dir, "r.jsonl"), "w") as f:
+        f.write('{"a": "x", "n": 1}\n\n{"a": "y"}\n')
+    rows = read_jsonl(spark, os.path.join(scratch_dir, "r.jsonl"), "a string, n long")
+    assert sorted(tuple(r) for r in rows.collect()) == [("x", 1), ("y", None)]
+    write_messages(rows, "t", "a", f"{scratch_dir}/msgs")
+    back = spark.read.parquet(f"{scratch_dir}/msgs").collect()
+    assert sorted((r.topic, r.key, json.loads(r.value)) for r in back) == [("t", "x", {"n": 1}), ("t", "y", {})]
+
+
+def test_log_files_become_runs(spark, scratch_dir):
+    from driftline.operators import logs as L
+    from driftline.sources.lines import read_log_lines
+    with open(os.path.join(scratch_dir, "r7_before.log"), "w") as f:
+        f.write("HH:MM:SS   KB/s in  KB/s out\n10:00:01 1.5 2.5\n")
+    lines = read_log_lines(spark, os.path.join(scratch_dir, "r7_before.log"), "ifstat")
+    assert [tuple(r) for r in L.network_samples(lines).collect()] == [("r7_before", 1, "10:00:01", 1.5, 2.5)]
