@@ -59,9 +59,13 @@ def _hashtag_windows(late: DataFrame) -> DataFrame:
 
 
 def hashtag_window_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Target tags per 5-second window without late tweets; matching tweets
-    per 5 seconds and the 10-second rate are written beside it."""
+    """Target tags per 5-second window without late tweets (exact lateness
+    over arrival order); matching tweets per 5 seconds and the 10-second
+    rate are written beside it, and the same windows also run as a
+    checkpointed stream under Spark's watermark (``stream/``)."""
+    from driftline.streaming.social_stream import run_hashtag_stream
     out = output_dir or new_output_dir(spark, "hashtag_windows")
+    run_hashtag_stream(spark, f"{data_dir.rstrip('/')}/tweet_messages.parquet", f"{out}/stream", previews=False)
     late = write_parquet(_late_tweets(spark, data_dir), f"{out}/tweet_lateness")
     write_parquet(S.window_counts(late, 5, F.col("matches") & ~F.col("late_5s"), "matching_tweets"),
                   f"{out}/matching_tweet_windows")
@@ -110,9 +114,13 @@ def popular_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_window_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Comments per minute without late ones; liked comments per 30 seconds
-    and the running total are written beside it."""
+    """Comments per minute without late ones (exact lateness over arrival
+    order); liked comments per 30 seconds and the running total are written
+    beside it, and the per-minute windows and running counts also run as a
+    checkpointed stream under Spark's watermark (``stream/``)."""
+    from driftline.streaming.social_stream import run_comment_stream
     out = output_dir or new_output_dir(spark, "comment_windows")
+    run_comment_stream(spark, f"{data_dir.rstrip('/')}/comment_messages.parquet", f"{out}/stream", previews=False)
     late = write_parquet(_late_comments(spark, data_dir), f"{out}/comment_lateness")
     write_parquet(S.window_counts(late, 30, (F.col("num_likes") > 0) & ~F.col("late_30s"), "liked_comments"),
                   f"{out}/popular_comments")
