@@ -79,10 +79,13 @@ def relationship_counts(edges: DataFrame, types: list[str]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rel_count"))
 
 
-def k_hop_paths(edges: DataFrame, start: str, types: list[str], max_hops: int = 2, min_hops: int = 1) -> DataFrame:
+def k_hop_paths(edges: DataFrame, start: str, types: list[str], max_hops: int = 2, min_hops: int = 1,
+                distinct: bool = False) -> DataFrame:
     """Walks from ``start`` of ``min_hops``..``max_hops`` edges that use no
     edge twice and end away from the start: ``(end_id, hops)``, one row per
-    walk.  Each hop is one equi-join from the current ends."""
+    walk (a node reached by two walks appears twice).  ``distinct=True``
+    keeps one row per end node with its fewest hops.  Each hop is one
+    equi-join from the current ends."""
     adj = adjacency(edges, types)
     walks = adj.filter(F.col("node_id") == start).select(
         F.col("neighbor_id").alias("end_id"), F.array("edge_id").alias("used"), F.lit(1).alias("hops"))
@@ -96,7 +99,8 @@ def k_hop_paths(edges: DataFrame, start: str, types: list[str], max_hops: int =
     out = levels[min_hops - 1]
     for lv in levels[min_hops:]:
         out = out.unionByName(lv)
-    return out.filter(F.col("end_id") != start).select("end_id", F.col("hops").cast("int"))
+    out = out.filter(F.col("end_id") != start).select("end_id", F.col("hops").cast("int"))
+    return out.groupBy("end_id").agg(F.min("hops").alias("hops")) if distinct else out
 
 
 def typed_degree(nodes: DataFrame, edges: DataFrame, label: str, counted: dict[str, str]) -> DataFrame:

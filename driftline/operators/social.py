@@ -32,10 +32,14 @@ _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 ENGAGEMENT_TIERS = [(10, "high_engagement"), (5, "medium_engagement"), (1, "low_engagement")]
 
 
-def event_time(text: F.Column, fallback: F.Column) -> F.Column:
-    """ISO text with every double quote removed, else the message time."""
-    return F.coalesce(iso_timestamp(F.regexp_replace(text, '"', ""), allow_space=False, allow_offset=True),
-                      fallback)
+def event_time(text: F.Column, fallback: F.Column, on_error: str = "fallback") -> F.Column:
+    """ISO text with every double quote removed, else the message time
+    (``on_error='fallback'``) or null (``on_error='drop'``, so the caller
+    can set the message aside and keep it from moving the watermark)."""
+    parsed = iso_timestamp(F.regexp_replace(text, '"', ""), allow_space=False, allow_offset=True)
+    if on_error == "drop":
+        return parsed
+    return F.coalesce(parsed, fallback)
 
 
 def tag_list(hashtags_text: F.Column) -> F.Column:
@@ -51,14 +55,18 @@ def is_target(tag: F.Column) -> F.Column:
     return tag.isin(*TARGET_TAGS)
 
 
-def tweet_events(msgs: DataFrame, dedupe: bool = True) -> DataFrame:
+def tweet_events(msgs: DataFrame, dedupe: bool = True, on_error: str = "fallback") -> DataFrame:
+    """Decoded tweets: id, user, event time, lower-cased tags (string
+    elements only), description and raw date.  ``on_error='drop'`` leaves
+    out tweets without a parsable date instead of using the message time."""
     src = distinct_messages(msgs) if dedupe else msgs
     dec = decode_json_fields(src, TWEET_FIELDS)
     tags = tag_list(F.col("hashtags"))
-    return dec.select(
+    out = dec.select(
         "topic", "msg_partition", "msg_offset", "msg_time", "value_ok", F.col("id").alias("tweet_id"),
-        "user_posted", event_time(F.col("date_posted"), F.col("msg_time")).alias("event_time"),
+        "user_posted", event_time(F.col("date_posted"), F.col("msg_time"), on_error).alias("event_time"),
         tags.alias("tags"), "description", "date_posted")
+    return out.filter(F.col("event_time").isNotNull()) if on_error == "drop" else out
 
 
 def with_matches(events: DataFrame) -> DataFrame:
@@ -118,7 +126,7 @@ def _tier(ok: F.Column, likes_v: F.Column, replies_v: F.Column) -> F.Column:
     return F.coalesce(tier.otherwise("zero_engagement"), F.lit("error"))
 
 
-def comment_events(msgs: DataFrame, dedupe: bool = True) -> DataFrame:
+def comment_events(msgs: DataFrame, dedupe: bool = True, on_error: str = "fallback") -> DataFrame:
     """Decoded comments: event time, likes and replies as doubles when they
     are JSON numbers, and the engagement tier (``error`` for bad JSON or a
     null or non-numeric count; absent counts are 0)."""
@@ -127,12 +135,13 @@ def comment_events(msgs: DataFrame, dedupe: bool = True) -> DataFrame:
     v = F.try_parse_json(F.when(F.col("value_ok"), F.col("msg_value")))
     likes_v = F.try_variant_get(v, "$.num_likes", "variant")
     replies_v = F.try_variant_get(v, "$.num_replies", "variant")
-    return dec.select(
+    out = dec.select(
         "topic", "msg_partition", "msg_offset", "msg_time", "value_ok", "post_id",
-        event_time(F.col("date_created"), F.col("msg_time")).alias("event_time"),
+        event_time(F.col("date_created"), F.col("msg_time"), on_error).alias("event_time"),
         _number(likes_v).alias("num_likes"), _number(replies_v).alias("num_replies"),
         _tier(F.col("value_ok") & v.isNotNull(), likes_v, replies_v).alias("tier"),
         "user_name", "comment_text", "date_created")
+    return out.filter(F.col("event_time").isNotNull()) if on_error == "drop" else out
 
 
 def comment_preview(events: DataFrame, width: int = 100) -> DataFrame:
@@ -141,3 +150,12 @@ def comment_preview(events: DataFrame, width: int = 100) -> DataFrame:
         F.coalesce(F.substring("date_created", 1, 19), F.lit("")).alias("date"),
         F.col("num_likes").alias("likes"), F.col("num_replies").alias("replies"),
         preview(F.col("comment_text"), width).alias("text"))
+
+
+def running_count(events: DataFrame, name: str, condition: F.Column | None = None) -> DataFrame:
+    """The changelog of a running count: after every message in arrival
+    order, how many messages so far (meeting ``condition``, if given).  The
+    stream emits the same count once per trigger; this is every step."""
+    flag = F.lit(1) if condition is None else F.when(condition, 1).otherwise(0)
+    r = running(events.withColumn("_hit", flag), ARRIVAL_ORDER, [Run(name, "sum", "_hit")])
+    return r.select("msg_partition", "msg_offset", "msg_time", name)

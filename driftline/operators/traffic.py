@@ -70,15 +70,19 @@ def quarantined(decoded: DataFrame) -> DataFrame:
         "kafka_topic", "kafka_partition", "kafka_offset", "key", "msg_time", F.col("msg_value").alias("raw_value"))
 
 
-def traffic_readings(decoded: DataFrame) -> DataFrame:
+def traffic_readings(decoded: DataFrame, fallback_time=None) -> DataFrame:
     """Valid readings with sensor, date and hour keys.
 
     A reading needs a decodable value, a non-empty sensor id and an
     ISO-8601 ``read_date`` (``T`` or a space, optional fraction, optional
     ``Z``; no zone means UTC).  Keys come from the ``year``/``month``/
-    ``day``/``hour`` fields (absent as 0), not from ``read_date``.
+    ``day``/``hour`` fields (absent as 0), not from ``read_date``.  With a
+    ``fallback_time`` a reading whose ``read_date`` does not parse takes
+    that time instead of being set aside (never the wall clock).
     """
     read_time = iso_timestamp(F.col("read_date"), allow_space=True, allow_offset=False)
+    if fallback_time is not None:
+        read_time = F.coalesce(read_time, F.lit(fallback_time).cast("timestamp"))
     y, m, d, h = (F.coalesce(F.col(c), F.lit(0)) for c in ("year", "month", "day", "hour"))
     date_key = F.format_string("%d-%02d-%02d", y, m, d)
     return (decoded.withColumn("read_time", read_time)

@@ -255,3 +255,25 @@ def test_describe_samples_quartiles(spark):
     a = got["a"]
     assert (a["count"], a["min"], a["p25"], a["p50"], a["p75"], a["max"]) == (5, 1.0, 2.0, 3.0, 4.0, 10.0)
     assert got["b"]["stddev"] is None and got["b"]["p50"] == 5.0
+
+
+def test_options_distinct_walks_fallback_time_drop_and_changelog(spark):
+    _, edges, _ = _movie_graph(spark, extra_friends=[("U2", "U3")])
+    walks = G.k_hop_paths(edges, "U1", ["IS_FRIENDS_WITH"], distinct=True)
+    assert sorted((r.end_id, r.hops) for r in walks.collect()) == [("U2", 1), ("U3", 1), ("U4", 2), ("U5", 2)]
+    # made-up readings: one with a date that does not parse
+    body = [{"atd_device_id": "9", "read_date": "2025-03-01T01:00:00Z", "year": 2025, "month": 3, "day": 1,
+             "hour": 1, "volume": 5, "sequence_id": 1},
+            {"atd_device_id": "9", "read_date": "not a date", "year": 2025, "month": 3, "day": 1, "hour": 2,
+             "volume": 7, "sequence_id": 2}]
+    msgs = _messages(spark, "traffic", [json.dumps(b) for b in body], [0, 1])
+    dec = T.decode_sensor_messages(msgs)
+    assert T.traffic_readings(dec).count() == 1
+    kept = T.traffic_readings(dec, fallback_time="2025-03-01T02:00:00Z").orderBy("seq").collect()
+    assert [r.read_time.hour for r in kept] == [1, 2]
+    tweets = _messages(spark, "tweets", [json.dumps({"id": "1", "date_posted": "2024"}),
+                                         json.dumps({"id": "2", "date_posted": "1970-01-01T00:00:01Z"})], [0, 1])
+    assert S.tweet_events(tweets).count() == 2
+    assert [r.tweet_id for r in S.tweet_events(tweets, on_error="drop").collect()] == ["2"]
+    counts = S.running_count(S.with_matches(S.tweet_events(tweets)), "seen").orderBy("msg_offset").collect()
+    assert [r.seen for r in counts] == [1, 2]
