@@ -44,16 +44,19 @@ def movie_graph_nodes(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def movies_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies whose genre property equals the chosen genre exactly."""
     movies = G.node_table([(table(spark, data_dir, "movies"), "Movie", "movie_id", "title", ["genre"])])
     return G.match_nodes(movies, "Movie", genre=GENRE).select(
         F.col("node_id").alias("movie_id"), F.col("name").alias("title"), F.col("props")["genre"].alias("genre"))
 
 
 def movie_graph_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undirected viewing and acting adjacency with the number of parallel relationships per pair."""
     return G.relationship_counts(_raw_edges(spark, data_dir), VIEWING_TYPES)
 
 
 def friends_within_two_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members one or two friendship hops from the start member, one row per walk."""
     members = table(spark, data_dir, "members").select("member_id", "name")
     walks = G.k_hop_paths(_edges(spark, data_dir), START_MEMBER, [FRIENDSHIP], max_hops=2)
     start_name = members.filter(F.col("member_id") == START_MEMBER).agg(F.first("name")).scalar()
@@ -69,17 +72,20 @@ def _connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: incoming viewings, actor credits and relationships of any type."""
     return _connections(spark, data_dir).select(
         F.col("node_id").alias("movie_id"), F.col("name").alias("title"), "users_watched", "actors",
         "total_connections")
 
 
 def top_connected_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three movies with the most incoming relationships."""
     return G.most_connected(_connections(spark, data_dir), 3).select(
         "rank", F.col("node_id").alias("movie_id"), F.col("name").alias("title"), "users_watched", "actors",
         "total_connections")
 
 
 def shortest_viewing_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One shortest path between two members over viewing and acting links, with node names."""
     path = G.shortest_path(_raw_edges(spark, data_dir), PATH_FROM, PATH_TO, VIEWING_TYPES)
     return G.describe_path(path, _nodes(spark, data_dir))

@@ -19,22 +19,27 @@ def _lines(spark: SparkSession, data_dir: str, runs: list[str] | None = None) ->
 
 
 def network_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ifstat samples per run: time and kB/s in and out."""
     return L.network_samples(_lines(spark, data_dir))
 
 
 def cpu_memory_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per top snapshot per run: time, user and busy CPU, free and used memory."""
     return L.cpu_memory_samples(_lines(spark, data_dir))
 
 
 def disk_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per iostat device line: read and write kB/s and utilisation, located by the Device header."""
     return L.disk_samples(_lines(spark, data_dir))
 
 
 def trailing_value_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric last token of every iostat line, as a raw series."""
     return L.trailing_value_series(_lines(spark, data_dir))
 
 
 def describe_network_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, quartiles and extremes of network throughput per run."""
     return L.describe_samples(network_samples(spark, data_dir), ["kb_in", "kb_out"])
 
 
@@ -45,6 +50,7 @@ def describe_cpu_memory_samples(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean CPU, memory, disk read and network in of the before and after runs, one row per metric."""
     lines = _lines(spark, data_dir, [BEFORE_RUN, AFTER_RUN])
     top = L.cpu_memory_samples(lines)
     return L.compare_runs([("user_cpu", top), ("used_mib", top), ("read_kbs", L.disk_samples(lines)),
@@ -52,18 +58,22 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run mean read, write and utilisation, and peak utilisation."""
     return L.disk_summary(disk_samples(spark, data_dir))
 
 
 def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run mean and peak throughput in and out, rounded half-even to 2 places."""
     return L.network_summary(network_samples(spark, data_dir))
 
 
 def cpu_memory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run mean and peak busy CPU and used memory, rounded half-even to 2 places."""
     return L.cpu_memory_summary(cpu_memory_samples(spark, data_dir))
 
 
 def align_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busy CPU of the before and after runs side by side on sample number."""
     top = L.cpu_memory_samples(_lines(spark, data_dir, [BEFORE_RUN, AFTER_RUN]))
     return L.align_runs(top, "busy_cpu", BEFORE_RUN, AFTER_RUN)
 

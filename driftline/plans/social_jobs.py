@@ -26,28 +26,34 @@ def _late_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tweet_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded tweets: event time, lower-cased tags and whether a target tag occurs."""
     return _tweets(spark, data_dir).select(
         "msg_partition", "msg_offset", "msg_time", "value_ok", "tweet_id", "user_posted", "event_time", "tags",
         "matches")
 
 
 def late_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tweet, whether the watermark had closed its 5-second and 10-second windows on arrival."""
     return _late_tweets(spark, data_dir).select("msg_partition", "msg_offset", "event_time", "late_5s", "late_10s")
 
 
 def matched_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per target tag occurrence, repeats kept, with its position."""
     return S.matched_hashtags(_tweets(spark, data_dir))
 
 
 def total_matching_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tweets carrying a target tag, each tweet once, late ones included."""
     return _tweets(spark, data_dir).agg(F.count_if("matches").alias("matching_tweets"))
 
 
 def matching_tweet_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tweets with a target tag per 5-second window, late tweets left out."""
     return S.window_counts(_late_tweets(spark, data_dir), 5, F.col("matches") & ~F.col("late_5s"), "matching_tweets")
 
 
 def tweet_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matching tweets per second in each 10-second event-time window."""
     w = S.window_counts(_late_tweets(spark, data_dir), 10, F.col("matches") & ~F.col("late_10s"), "matching_tweets")
     return w.withColumn("tweets_per_second", F.col("matching_tweets") / 10.0)
 
@@ -95,20 +101,24 @@ def _late_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded comments: event time, likes and replies as numbers, engagement tier."""
     return _comments(spark, data_dir).select(
         "msg_partition", "msg_offset", "msg_time", "value_ok", "post_id", "event_time", "num_likes", "num_replies",
         "tier")
 
 
 def total_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of comment messages, malformed and late ones included."""
     return _comments(spark, data_dir).agg(F.count(F.lit(1)).alias("comments"))
 
 
 def liked_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of comments with a numeric like count above zero."""
     return _comments(spark, data_dir).agg(F.count_if(F.col("num_likes") > 0).alias("liked"))
 
 
 def popular_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Liked comments per 30-second window, late comments left out."""
     return S.window_counts(_late_comments(spark, data_dir), 30, (F.col("num_likes") > 0) & ~F.col("late_30s"),
                            "liked_comments")
 
@@ -154,15 +164,18 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept rows of the exported post files with missing cells filled."""
     return _clean(spark, data_dir)
 
 
 def post_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned posts with source, record id, quote-free date and processing time."""
     return P.post_records(_clean(spark, data_dir)).select(
         "file_name", "_record_id", "_source", "posted_clean", "_processed_timestamp")
 
 
 def post_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message key of each cleaned post."""
     return P.post_keys(_clean(spark, data_dir)).select("file_name", "row_index", "message_key")
 
 

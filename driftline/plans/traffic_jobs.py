@@ -39,55 +39,68 @@ def decode_sensor_messages(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def traffic_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings with sensor, date and hour keys: the input of every sensor metric."""
     return _readings(spark, data_dir).select(*T.READING_COLUMNS)
 
 
 def hourly_average_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running hourly row of a reading's sensor and hour after every reading."""
     return T.hourly_average_changelog(_readings(spark, data_dir)).drop("date_key")
 
 
 def daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest single reading per date with its intersection."""
     return T.daily_peak(_readings(spark, data_dir))
 
 
 def daily_peak_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row each time a reading beats every earlier reading of its date."""
     return T.daily_peak_changelog(_readings(spark, data_dir))
 
 
 def sensor_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and date, distinct reporting hours out of 96 quarter-hours."""
     return T.sensor_availability(_readings(spark, data_dir))
 
 
 def sensor_availability_quarter_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and date, the share of the 96 quarter-hour windows with a reading."""
     return T.sensor_availability(_readings(spark, data_dir), unit="quarter_hour")
 
 
 def availability_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Availability rows whenever a sensor-day's running hour count is a multiple of ten."""
     return T.availability_changelog(_readings(spark, data_dir))
 
 
 def high_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for every reading above 100 vehicles."""
     return T.high_volume_alerts(_readings(spark, data_dir))
 
 
 def recent_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading, the mean of the running means of the sensor's last three hour buckets."""
     return T.recent_average(_readings(spark, data_dir)).select(
         "seq", "sensor_id", "hour_key", "volume", "recent_average")
 
 
 def volume_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert when a reading falls below 30% of the sensor's recent average."""
     return T.volume_drop_alerts(T.recent_average(_readings(spark, data_dir)))
 
 
 def traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-volume and volume-drop alerts together."""
     return T.traffic_alerts(keep(_readings(spark, data_dir)))
 
 
 def retain_recent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final hourly rows whose last reading is within two days of the cut-off time."""
     return T.retain_recent_hours(_hourly(spark, data_dir), RETAIN_AS_OF)
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative messages, volume, mean speed and volume per message after every message."""
     return T.running_totals(_decoded(spark, data_dir))
 
 
@@ -138,30 +151,37 @@ def traffic_daily_report_job(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def busiest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the five sensor-hours with the highest hourly mean volume."""
     return R.busiest_hours(_hourly(spark, data_dir))
 
 
 def availability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, sensors ranked by availability."""
     return R.availability_ranking(sensor_availability(spark, data_dir))
 
 
 def availability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, mean, best and worst availability over sensors."""
     return R.availability_summary(sensor_availability(spark, data_dir))
 
 
 def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the number of alerts and the five stored last."""
     return R.recent_alerts(keep(traffic_alerts(spark, data_dir)))
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the mean hourly volume for each hour of the day."""
     return R.hour_of_day_profile(_hourly(spark, data_dir))
 
 
 def top_intersections_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the five intersections with the largest hourly mean volume."""
     return R.top_intersections_by_volume(_hourly(spark, data_dir))
 
 
 def volume_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, sensor-hours in each band of hourly mean volume, empty bands included."""
     return R.volume_histogram(_hourly(spark, data_dir))
 
 
@@ -195,18 +215,22 @@ def traffic_archive_job(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def archive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, mean speed, intersections, time range and row count of the archive."""
     return T.archive_summary(_archive(spark, data_dir))
 
 
 def measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and speed statistics of the archived readings."""
     return T.measure_stats(_archive(spark, data_dir))
 
 
 def top_intersections_by_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five intersections with the most archived readings."""
     return T.top_intersections_by_records(_archive(spark, data_dir))
 
 
 def direction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived readings per travel direction."""
     return T.direction_distribution(_archive(spark, data_dir))
 
 
@@ -219,18 +243,22 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null cells per column of the raw export."""
     return X.null_profile(_downloads(spark, data_dir))
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, total volume, mean speed (missing as zero) and intersections of the cleaned export."""
     return X.ingest_summary(_records(spark, data_dir))
 
 
 def with_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longitude and latitude parsed from each exported reading's location text."""
     return X.with_coordinates(_downloads(spark, data_dir)).select("record_id", "location", "longitude", "latitude")
 
 
 def sequence_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay order of the cleaned readings with sequence numbers and message keys."""
     return X.sequence_readings(_records(spark, data_dir))
 
 
