@@ -14,10 +14,10 @@ files with the same columns) with one checkpoint each:
 Every sink writes a micro-batch into its own ``batch=<id>`` folder in
 overwrite mode, so a batch replayed after a failure replaces its earlier
 attempt; together with the checkpoints a stop and restart neither loses nor
-repeats output.  Redelivered messages are dropped within a one-hour
-watermark on broker time.  Per-record outputs follow arrival order, which
-must agree with ``seq`` across micro-batches (rows inside one micro-batch
-are sorted by ``seq``).
+repeats output.  Redelivered messages are dropped within a watermark on
+broker time (one day by default, see ``DEDUPE_DELAY``).  Per-record outputs
+follow arrival order, which must agree with ``seq`` across micro-batches
+(rows inside one micro-batch are sorted by ``seq``).
 """
 
 from __future__ import annotations
@@ -35,7 +35,11 @@ from driftline.sources.messages import MESSAGE_ID
 
 MESSAGE_SCHEMA = ("topic string, msg_partition int, msg_offset long, msg_key string, msg_value string, "
                   "msg_time timestamp")
-DEDUPE_DELAY = "1 hour"
+# Redelivered copies share their broker time, so they are recognised within
+# this delay.  Spark also drops, as late, a message whose broker time is more
+# than this delay older than the newest one seen in an earlier micro-batch,
+# so the delay must cover how far out of broker-time order files can arrive.
+DEDUPE_DELAY = "1 day"
 
 _SENSOR_OUT = ("kind string, seq long, sensor_id string, date string, availability_percentage double, "
                "received_windows long, alert_type string, intersection string, volume long, threshold double, "
@@ -59,8 +63,10 @@ def table_glob(path: str) -> str:
     return f"{head}/{name[:-1]}[{name[-1]}]"
 
 
-def stream_readings(messages: DataFrame) -> DataFrame:
-    deduped = messages.withWatermark("msg_time", DEDUPE_DELAY).dropDuplicatesWithinWatermark(MESSAGE_ID)
+def stream_readings(messages: DataFrame, dedupe_delay: str = DEDUPE_DELAY) -> DataFrame:
+    """Readings from a message stream, redelivered copies dropped within
+    ``dedupe_delay`` of broker time."""
+    deduped = messages.withWatermark("msg_time", dedupe_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
     return T.traffic_readings(T.decode_sensor_messages(deduped, dedupe=False))
 
 
