@@ -32,6 +32,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from driftline.operators import traffic as T
 from driftline.sources.messages import MESSAGE_ID
+from driftline.sources.metrics import metric_messages
 
 MESSAGE_SCHEMA = ("topic string, msg_partition int, msg_offset long, msg_key string, msg_value string, "
                   "msg_time timestamp")
@@ -43,7 +44,8 @@ DEDUPE_DELAY = "1 day"
 
 _SENSOR_OUT = ("kind string, seq long, sensor_id string, date string, availability_percentage double, "
                "received_windows long, alert_type string, intersection string, volume long, threshold double, "
-               "recent_average double, alert_time timestamp")
+               "recent_average double, alert_time timestamp, hour_key string, total_volume long, "
+               "record_count long")
 _DATE_OUT = "seq long, date string, peak_volume long, peak_intersection string"
 _STATE = "blob string"
 
@@ -79,22 +81,30 @@ def _round2(num: int, den: int) -> float:
 
 
 def _per_sensor(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Availability changelog and alerts for one sensor, in ``seq`` order."""
+    """Hourly and availability changelogs and alerts for one sensor, in
+    ``seq`` order."""
     sensor = key[0]
     st = json.loads(state.get[0]) if state.exists else {"hours": {}, "opened": [], "last": []}
+    sums = st.setdefault("sums", {})
     rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq")
     out = []
+    blank = (None,) * 3
     for r in rows.itertuples(index=False):
+        bucket = sums.setdefault(r.hour_key, [0, 0])
+        bucket[0] += int(r.volume)
+        bucket[1] += 1
+        out.append(("hourly", r.seq, sensor, r.date_key, None, None, None, r.intersection_name, None, None, None,
+                    None, r.hour_key, bucket[0], bucket[1]))
         hours = st["hours"].setdefault(r.date_key, [])
         if r.hour not in hours:
             hours.append(int(r.hour))
         n = len(hours)
         if n % 10 == 0:
             out.append(("availability", r.seq, sensor, r.date_key, _round2(n, 96), n, None, None, None, None,
-                        None, None))
+                        None, None, *blank))
         if r.volume > T.HIGH_VOLUME_THRESHOLD:
             out.append(("alert", r.seq, sensor, None, None, None, "HIGH_VOLUME", r.intersection_name, r.volume,
-                        T.HIGH_VOLUME_THRESHOLD, None, r.read_time))
+                        T.HIGH_VOLUME_THRESHOLD, None, r.read_time, *blank))
         last = st["last"]
         if r.hour_key not in st["opened"]:
             st["opened"].append(r.hour_key)
@@ -107,10 +117,11 @@ def _per_sensor(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Itera
         recent = sum(b[1] / b[2] for b in last) / len(last)
         if recent != 0 and r.volume < T.DROP_RATIO * recent:
             out.append(("alert", r.seq, sensor, None, None, None, "VOLUME_DROP", r.intersection_name, r.volume,
-                        None, recent, r.read_time))
+                        None, recent, r.read_time, *blank))
     state.update((json.dumps(st),))
     cols = ["kind", "seq", "sensor_id", "date", "availability_percentage", "received_windows", "alert_type",
-            "intersection", "volume", "threshold", "recent_average", "alert_time"]
+            "intersection", "volume", "threshold", "recent_average", "alert_time", "hour_key", "total_volume",
+            "record_count"]
     yield pd.DataFrame(out, columns=cols)
 
 
@@ -186,4 +197,13 @@ def run_traffic_metrics_stream(spark: SparkSession, messages_path: str, out: str
     alerts = sensor.filter(F.col("kind") == "alert").select(
         "seq", "alert_type", "sensor_id", "intersection", "volume", "threshold", "recent_average", "alert_time")
     peaks = _stored(spark, f"{out}/peak_updates", _DATE_OUT).drop("batch")
-    return {"hourly": final, "availability": avail, "alerts": alerts, "peaks": peaks}
+    hourly_cl = sensor.filter(F.col("kind") == "hourly").select(
+        "seq", "sensor_id", "hour_key", F.col("intersection").alias("intersection_name"),
+        T.round_ratio_half_even(F.col("total_volume"), F.col("record_count"), 2).alias("hourly_avg_volume"),
+        "total_volume", "record_count")
+    # Every update as a keyed message: metrics tagged by metric_type on one
+    # topic, alerts on the alert topic (folder layout of a Kafka sink).
+    metric_messages(hourly_cl, peaks, avail, alerts).write.mode("overwrite").partitionBy("topic") \
+        .parquet(f"{out}/topics")
+    return {"hourly": final, "hourly_changelog": hourly_cl, "availability": avail, "alerts": alerts,
+            "peaks": peaks}

@@ -23,6 +23,9 @@ def test_stream_equals_batch_and_restarts_cleanly(spark, data_root, scratch_dir)
     assert_same(first["availability"], T.availability_changelog(readings).toPandas())
     assert_same(first["peaks"], T.daily_peak_changelog(readings).toPandas())
     assert_same(first["alerts"], T.traffic_alerts(readings).toPandas())
+    assert_same(first["hourly_changelog"], T.hourly_average_changelog(readings).drop("date_key").toPandas())
+    topics = {r.topic for r in spark.read.parquet(f"{scratch_dir}/topics").select("topic").distinct().collect()}
+    assert topics == {"traffic-metrics", "traffic-alerts"}
 
     counts = {k: v.count() for k, v in first.items()}
     again = run_traffic_metrics_stream(spark, f"{data_dir}/sensor_messages.parquet", scratch_dir)
