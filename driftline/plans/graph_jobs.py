@@ -24,8 +24,11 @@ def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
-def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.edge_table(table(spark, data_dir, "graph_rels"))
+def _edges(spark: SparkSession, data_dir: str, types: list[str] | None = None) -> DataFrame:
+    rels = table(spark, data_dir, "graph_rels")
+    # Filter before numbering: the numbering pass caches its input, so a
+    # later filter could not reach the scan.
+    return G.edge_table(rels.filter(F.col("rel_type").isin(*types)) if types else rels)
 
 
 def _raw_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +61,7 @@ def movie_graph_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 def friends_within_two_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members one or two friendship hops from the start member, one row per walk."""
     members = table(spark, data_dir, "members").select("member_id", "name")
-    walks = G.k_hop_paths(_edges(spark, data_dir), START_MEMBER, [FRIENDSHIP], max_hops=2)
+    walks = G.k_hop_paths(_edges(spark, data_dir, [FRIENDSHIP]), START_MEMBER, [FRIENDSHIP], max_hops=2)
     start_name = members.filter(F.col("member_id") == START_MEMBER).agg(F.first("name")).scalar()
     ends = walks.join(members, walks.end_id == members.member_id)
     return ends.select(start_name.alias("starting_user"), F.col("end_id").alias("connected_id"),
