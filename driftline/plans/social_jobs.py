@@ -71,7 +71,8 @@ def hashtag_window_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     checkpointed stream under Spark's watermark (``stream/``)."""
     from driftline.streaming.social_stream import run_hashtag_stream
     out = output_dir or new_output_dir(spark, "hashtag_windows")
-    run_hashtag_stream(spark, f"{data_dir.rstrip('/')}/tweet_messages.parquet", f"{out}/stream", previews=False)
+    run_hashtag_stream(spark, f"{data_dir.rstrip('/')}/tweet_messages.parquet", f"{out}/stream",
+                       previews=False, counts=False)
     late = write_parquet(_late_tweets(spark, data_dir), f"{out}/tweet_lateness")
     write_parquet(S.window_counts(late, 5, F.col("matches") & ~F.col("late_5s"), "matching_tweets"),
                   f"{out}/matching_tweet_windows")
@@ -130,7 +131,8 @@ def comment_window_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     checkpointed stream under Spark's watermark (``stream/``)."""
     from driftline.streaming.social_stream import run_comment_stream
     out = output_dir or new_output_dir(spark, "comment_windows")
-    run_comment_stream(spark, f"{data_dir.rstrip('/')}/comment_messages.parquet", f"{out}/stream", previews=False)
+    run_comment_stream(spark, f"{data_dir.rstrip('/')}/comment_messages.parquet", f"{out}/stream",
+                       previews=False, counts=False)
     late = write_parquet(_late_comments(spark, data_dir), f"{out}/comment_lateness")
     write_parquet(S.window_counts(late, 30, (F.col("num_likes") > 0) & ~F.col("late_30s"), "liked_comments"),
                   f"{out}/popular_comments")

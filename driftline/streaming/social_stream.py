@@ -53,14 +53,15 @@ def _latest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> Dat
 
 def run_hashtag_stream(spark: SparkSession, messages_path: str, out: str,
                        source_is_table_file: bool = True, windows: bool = True,
-                       previews: bool = True) -> dict[str, DataFrame]:
+                       previews: bool = True, counts: bool = True) -> dict[str, DataFrame]:
     """Previews of matching tweets, the running count of matches, and
-    target-tag counts per 5-second window."""
+    target-tag counts per 5-second window (each part can be left out)."""
     path = table_glob(messages_path) if source_is_table_file else messages_path
     tweets = S.with_matches(S.tweet_events(_deduped(stream_source(spark, path)), dedupe=False))
     if previews:
         _write_batches(S.tweet_preview(tweets), "previews", out, "append")
-    _write_batches(tweets.agg(F.count_if("matches").alias("matching_tweets")), "matching_count", out, "complete")
+    if counts:
+        _write_batches(tweets.agg(F.count_if("matches").alias("matching_tweets")), "matching_count", out, "complete")
     if windows:
         timed = _event_time_deduped(S.tweet_events(stream_source(spark, path), dedupe=False))
         tags = timed.select("event_time", F.explode("tags").alias("hashtag")).filter(S.is_target(F.col("hashtag")))
@@ -81,15 +82,18 @@ def run_hashtag_stream(spark: SparkSession, messages_path: str, out: str,
 
 def run_comment_stream(spark: SparkSession, messages_path: str, out: str,
                        source_is_table_file: bool = True, windows: bool = True,
-                       previews: bool = True) -> dict[str, DataFrame]:
+                       previews: bool = True, counts: bool = True) -> dict[str, DataFrame]:
     """Previews of decodable comments, running counts of all and of liked
-    comments, and comments per one-minute window."""
+    comments, and comments per one-minute window (each part can be left
+    out)."""
     path = table_glob(messages_path) if source_is_table_file else messages_path
     comments = S.comment_events(_deduped(stream_source(spark, path)), dedupe=False)
     if previews:
         _write_batches(S.comment_preview(comments), "previews", out, "append")
-    counts = comments.agg(F.count(F.lit(1)).alias("comments"), F.count_if(F.col("num_likes") > 0).alias("liked"))
-    _write_batches(counts, "counts", out, "complete")
+    if counts:
+        totals = comments.agg(F.count(F.lit(1)).alias("comments"),
+                              F.count_if(F.col("num_likes") > 0).alias("liked"))
+        _write_batches(totals, "counts", out, "complete")
     if windows:
         timed = _event_time_deduped(S.comment_events(stream_source(spark, path), dedupe=False))
         per_minute = timed.groupBy(F.window("event_time", "1 minute").alias("w")) \
