@@ -4,7 +4,7 @@ A byte goes if some string of ``length`` bytes that covers it also starts at
 another place.  Positions are ranked by the strings that start there, at
 growing lengths, and leave as soon as their rank is unique:
 
-1. Every string of ``length`` bytes holds an anchor: its 32-byte substring
+1. Every string of ``length`` bytes holds an anchor: its 120-byte substring
    with the least fingerprint.  Equal strings have equal anchors, so only
    strings of anchors that occur twice go on.
 2. Neighbouring strings with one anchor form a cell.  Cells with equal
@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.llm.word_hashes import BYTE_VALUES, mix
-from driftline.session import cut_lineage
+from driftline.session import stored
 
-ANCHOR = 32
+#: Longer anchors give more cells but leave fewer strings to rank one by one.
+ANCHOR = 120
 #: Start positions handled at once, which bounds memory for very long texts.
 _BLOCK = 1 << 19
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -93,7 +94,22 @@ def removed_runs(ranges: np.ndarray, length: int) -> np.ndarray:
 
 
 def _bytes(text: pa.Scalar) -> np.ndarray:
-    return np.frombuffer((text.as_py() or "").encode("utf-8"), np.uint8)
+    return np.frombuffer(text.as_buffer() or b"", np.uint8)
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts packed for the shuffle, with their size in bytes."""
+    for batch in batches:
+        texts = [t.as_buffer() or b"" for t in batch.column("text")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("row"), pa.array([len(t) for t in texts], pa.int64()),
+             pa.array([pa.compress(t, "zstd", asbytes=True) if len(t) else b"" for t in texts], pa.binary())],
+            names=["doc_id", "row", "size", "packed"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[bytes]:
+    for size, packed in zip(batch.column("size"), batch.column("packed")):
+        yield pa.decompress(packed.as_buffer(), size.as_py(), "zstd", asbytes=True) if size.as_py() else b""
 
 
 def remove_repeated(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str = "text", length: int = 200,
@@ -127,29 +143,31 @@ def remove_repeated(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str =
     all_cells = texts.select("row", "text").mapInArrow(cut, "row long, anchor long, contents long, first int, last int")
     twice = (all_cells.groupBy("anchor").agg(F.count("*").alias("n"), F.min("contents").alias("low"), F.max("contents").alias("high"))
              .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")))
-    shared = cut_lineage(all_cells.join(twice, "anchor").select("row", "contents", "first", "last", "mixed"))
+    shared = stored(all_cells.join(twice, "anchor").select("row", "contents", "first", "last", "mixed"), "repeated-cells")
     mixed = shared.where("mixed")
     copies = mixed.groupBy("contents").agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("one"))
     judged = mixed.join(copies, "contents")
     whole = shared.where("not mixed").select("row", "first", "last").union(judged.where("n > 1").select("row", "first", "last"))
 
     # One of each repeated cell takes part, so that its strings are known to the others.
+    # Both joins with the texts read the same shuffled copy of them.
+    moved = texts.mapInArrow(_compressed, f"doc_id {kind}, row long, size long, packed binary")
     open_cells = (judged.where((F.col("n") == 1) | (F.struct("row", "first") == F.col("one")))
                   .groupBy("row").agg(F.collect_list(F.struct("first", "last", (F.col("n") == 1).alias("open"))).alias("cells")))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = Fingerprints(longest)
         for batch in batches:
-            for row, text, own in zip(batch.column("row").to_pylist(), batch.column("text"), batch.column("cells").to_pylist()):
-                data, found = _bytes(text), []
-                for cell in own:
+            for row, text, own in zip(batch.column("row").to_pylist(), _unpacked(batch), batch.column("cells")):
+                data, found = np.frombuffer(text, np.uint8), []
+                for cell in own.as_py():
                     ranks = prints.every(prints.sums(data[cell["first"]:cell["last"] + length]), length)
                     found.append((ranks.view(np.int64), np.arange(len(ranks)) + cell["first"] if cell["open"] else np.full(len(ranks), -1)))
                 ranks, starts = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(ranks), pa.array(np.full(len(ranks), row)), pa.array(starts, pa.int32())],
                                                  names=["rank", "row", "start"])
 
-    ranked = texts.select("row", "text").join(open_cells.hint("shuffle_hash"), "row").mapInArrow(rank, "rank long, row long, start int")
+    ranked = moved.join(open_cells.hint("shuffle_hash"), "row").mapInArrow(rank, "rank long, row long, start int")
     common = ranked.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
     single = ranked.where("start >= 0").join(common, "rank").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
     ranges = whole.union(single).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
@@ -157,8 +175,7 @@ def remove_repeated(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str =
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, own in zip(batch.column("text"), batch.column("ranges")):
-                data = (text.as_py() or "").encode("utf-8")
+            for data, own in zip(_unpacked(batch), batch.column("ranges")):
                 runs = np.empty((0, 2), np.int64)
                 if own.is_valid:
                     runs = removed_runs(np.stack([c.to_numpy() for c in own.values.flatten()], axis=1).astype(np.int64), length)
@@ -170,6 +187,6 @@ def remove_repeated(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str =
 
     names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-    out = (texts.join(ranges.hint("shuffle_hash"), "row", "left").select("doc_id", "text", "ranges")
+    out = (moved.join(ranges.hint("shuffle_hash"), "row", "left")
            .mapInArrow(remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
     return out if content else out.drop("kept")
