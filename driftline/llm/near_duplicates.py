@@ -11,6 +11,7 @@ similarity, and linked documents form groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ SHINGLE = 5
 BANDS, BAND_SIZE = 10, 3
 #: Shingles in at most this share of all documents have the full weight.
 RARE = 0.1
+#: Rounds that compare each band with one of its documents, at most.
+ROUNDS = 6
 _SKETCH_BITS = 16
 
 
@@ -96,10 +99,14 @@ def signature(keys: np.ndarray, weight: np.ndarray, samples: int) -> np.ndarray:
     return mix(keys[first] + step[at, first].astype(np.int64).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
-def similarity(a: str, b: str, shares: np.ndarray) -> float:
-    """Exact weighted Jaccard similarity of two texts."""
-    (ka, na), (kb, nb) = shingle_counts(a), shingle_counts(b)
-    wa, wb = weights(ka, na, shares), weights(kb, nb, shares)
+def weighted_set(text: str, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = shingle_counts(text)
+    return keys, weights(keys, counts, shares)
+
+
+def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Exact weighted Jaccard similarity of two weighted sets."""
+    (ka, wa), (kb, wb) = a, b
     _, ia, ib = np.intersect1d(ka, kb, assume_unique=True, return_indices=True)
     common = np.minimum(wa[ia], wb[ib]).sum()
     return float(common / max(wa.sum() + wb.sum() - common, 1e-12))
@@ -130,8 +137,10 @@ def _signed(texts: DataFrame, shares: Broadcast) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, shares: Broadcast) -> DataFrame:
     """``a``, ``b`` and their similarity."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A document that many are compared with is cut into shingles once.
+        known = lru_cache(maxsize=256)(lambda text: weighted_set(text, shares.value))
         for batch in batches:
-            found = [similarity(x.as_py() or "", y.as_py() or "", shares.value)
+            found = [similarity(known(x.as_py() or ""), known(y.as_py() or ""))
                      for x, y in zip(batch.column("text_a"), batch.column("text_b"))]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.float64())],
                                              names=["a", "b", "similarity"])
@@ -148,9 +157,11 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", doc_text:
 
     Texts with equal shingles are one content; only one document stands for
     each.  Contents that share a band are first compared with one of them, in
-    a few rounds that each take another one.  Then every pair of the band that
-    is still in two groups is compared, so no link is lost, while a band full
-    of near copies never turns into all its pairs.
+    a few rounds that each take another one.  Then the pairs of the band that
+    are still in two groups are compared, except where their similarities to
+    the first document differ so much that, by the triangle inequality, they
+    cannot be similar.  So no link is lost, while a band full of near copies
+    never turns into all its pairs.
 
     Null texts and texts without words are alone in their group, as are rows
     with a null id.  Rows that repeat an id are one document and give one row.
@@ -164,35 +175,49 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", doc_text:
     banded = contents.select("id", F.explode("bands").alias("band"))
     crowded = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = cut_lineage(banded.join(crowded, "band"))
+    crowd = members.count()
     # Only texts that some comparison may need are moved.
     candidates = cut_lineage(texts.join(members.select("id").distinct().hint("shuffle_hash"), "id").dropDuplicates(["id"]))
 
-    links = tested = groups = None
-    for turn in range(4):
+    links = tested = groups = to_first = None
+    turn, last = 0, False
+    while not last:
         placed = members.withColumn("group", F.col("id"))
         if groups is not None:
             placed = (members.join(groups, members["id"] == groups["node"], "left")
                       .select("id", "band", F.coalesce("component", "id").alias("group")))
-        if turn < 3:
-            pivot = placed.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "group")).alias("p"))
+        if turn:
+            # Pairs of a band that are in two groups; few of them can all be compared.
+            open_pairs = (placed.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band")
+                          .agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+                          .agg(F.sum("pairs")).first()[0] or 0)
+            last = not found.take(1) or open_pairs <= crowd or turn == ROUNDS
+        if not last:
+            pivot = placed.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band", F.lit(turn)).alias("h"), "id", "group")).alias("p"))
             pairs = placed.join(pivot, "band").where("group <> p.group").select("id", F.col("p.id").alias("other"))
         else:
             mixed = (placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                      .where("low < high").select("band"))
-            left = placed.join(mixed, "band")
-            pairs = (left.join(left.select(F.col("id").alias("other"), F.col("group").alias("other_group"), "band"), "band")
-                     .where("id < other and group <> other_group").select("id", "other"))
+            left = placed.join(mixed, "band").join(to_first, ["band", "id"])
+            right = left.select("band", F.col("id").alias("other"), F.col("group").alias("other_group"), F.col("near").alias("other_near"))
+            pairs = (left.join(right, "band").where("id < other and group <> other_group")
+                     .where(F.abs(F.col("near") - F.col("other_near")) <= 1 - least + 1e-9).select("id", "other"))
         pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         checked = cut_lineage(_verified(pairs, candidates, shares))
+        if not turn:
+            # Similarity of every member to the first pivot of its band.
+            centred = placed.join(pivot.select("band", F.col("p.id").alias("other")), "band")
+            to_first = cut_lineage(
+                centred.withColumn("a", F.least("id", "other")).withColumn("b", F.greatest("id", "other")).join(checked, ["a", "b"], "left")
+                .select("band", "id", F.coalesce("similarity", F.lit(1.0)).alias("near")))
         found = checked.where(F.col("similarity") >= least).select("a", "b")
-        if turn and not found.take(1):
-            tested = tested.union(checked.select("a", "b"))
-            continue
         links = found if links is None else links.union(found)
         tested = checked.select("a", "b") if tested is None else tested.union(checked.select("a", "b"))
-        groups = connected_components(links)
+        if turn == 0 or found.take(1):
+            groups = connected_components(links)
+        turn += 1
 
     # Groups of contents, then of all documents with these contents.
     grouped = (contents.join(groups, contents["id"] == groups["node"], "left")
