@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from driftline.session import cut_lineage
 
 
+#: Rows of two or three numbers that one task handles with ease.
+TASK_ROWS = 50_000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each linked node.
 
@@ -30,6 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars = cut_lineage(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                         .distinct())
     before, now = None, state(stars)
+    stars = stars.coalesce(now[0] // TASK_ROWS + 1)
     while now != before:
         both = stars.union(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         outer = (both.join(smallest(both).withColumn("m", F.least("m", "u")), "u").where("v > u")
@@ -37,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = smallest(outer)
         inner = (outer.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(least.select("u", F.col("m").alias("v"))).distinct())
-        stars = cut_lineage(inner)
+        # The number of links never grows, so it tells how many tasks are worth their files.
+        stars = cut_lineage(inner).coalesce(now[0] // TASK_ROWS + 1)
         before, now = now, state(stars)
     centres = stars.select(F.col("v").alias("node")).distinct()
     return (stars.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -19,7 +19,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.llm.components import connected_components
+from driftline.llm.components import TASK_ROWS, connected_components
 from driftline.llm.word_hashes import documents, mix, shingles, word_hashes
 from driftline.session import cut_lineage
 
@@ -175,7 +175,10 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", doc_text:
     banded = contents.select("id", F.explode("bands").alias("band"))
     crowded = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = cut_lineage(banded.join(crowded, "band"))
+    # The rounds work on narrow rows: a few tasks suffice, and each writes its own shuffle files.
     crowd = members.count()
+    tasks = crowd // TASK_ROWS + 1
+    members = members.coalesce(tasks)
     # Only texts that some comparison may need are moved.
     candidates = cut_lineage(texts.join(members.select("id").distinct().hint("shuffle_hash"), "id").dropDuplicates(["id"]))
 
@@ -205,13 +208,13 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", doc_text:
         pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        checked = cut_lineage(_verified(pairs, candidates, shares))
+        checked = cut_lineage(_verified(pairs, candidates, shares)).coalesce(tasks)
         if not turn:
             # Similarity of every member to the first pivot of its band.
             centred = placed.join(pivot.select("band", F.col("p.id").alias("other")), "band")
             to_first = cut_lineage(
                 centred.withColumn("a", F.least("id", "other")).withColumn("b", F.greatest("id", "other")).join(checked, ["a", "b"], "left")
-                .select("band", "id", F.coalesce("similarity", F.lit(1.0)).alias("near")))
+                .select("band", "id", F.coalesce("similarity", F.lit(1.0)).alias("near"))).coalesce(tasks)
         found = checked.where(F.col("similarity") >= least).select("a", "b")
         links = found if links is None else links.union(found)
         tested = checked.select("a", "b") if tested is None else tested.union(checked.select("a", "b"))
