@@ -81,7 +81,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def link_embeddings(vectors: DataFrame, *, vec_id: str = "vec_id", embedding: str = "embedding", label: str = "label",
-                    least: float = 0.98, shard_rows: int = 2000) -> DataFrame:
+                    least: float = 0.98, shard_rows: int = 8000) -> DataFrame:
     """``vec_id``, ``n_links`` (other vectors of the label with a cosine of at
     least ``least``), ``component_id`` (smallest id reachable over links) and
     ``kept`` (whether that is the vector itself).
