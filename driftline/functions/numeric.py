@@ -6,10 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A decimal number, or one of the names of values that are not finite.
+_NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*$"
+
+
 def as_double(text: Column) -> Column:
     """Text (or a number) to double; text that is not a number gives null.
-    Spark's cast ignores surrounding white space."""
-    return text.try_cast("double")
+    Spark's cast alone would also take ``5d`` and ``0x1p3``.  White space
+    around the number is ignored and ``NaN`` stays NaN."""
+    return F.when(text.cast("string").rlike(_NUMBER), text.try_cast("double"))
 
 
 def finite_or_null(x: Column) -> Column:
@@ -21,7 +26,7 @@ def as_long(text: Column) -> Column:
     """Text or number to a 64-bit integer, dropping decimals (``37.0`` is 37,
     ``-2.7`` is -2); anything else gives null."""
     direct = text.try_cast("long")
-    via_double = finite_or_null(text.try_cast("double")).try_cast("long")
+    via_double = finite_or_null(as_double(text)).try_cast("long")
     return F.coalesce(direct, via_double)
 
 

@@ -12,6 +12,8 @@ its lineage at every level in the shared checkpoint folder.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,7 +125,7 @@ def most_connected(degrees: DataFrame, k: int = 3) -> DataFrame:
         Window.partitionBy(F.lit(0)).orderBy(F.desc("total_connections"), "node_id")).cast("int"))
 
 
-def shortest_path(edges: DataFrame, src: str, dst: str, types: list[str], max_levels: int = 64) -> DataFrame:
+def shortest_path(edges: DataFrame, src: str, dst: str, types: list[str]) -> DataFrame:
     """One unweighted shortest path from ``src`` to ``dst`` over ``types``
     in either direction: among shortest paths, the one whose id list is
     smallest.  Breadth-first: each level joins the frontier to the
@@ -140,7 +142,7 @@ def shortest_path(edges: DataFrame, src: str, dst: str, types: list[str], max_le
     visited = frontier.select("node")
     empty = spark.createDataFrame([], "node_ids array<string>, hop_count int")
     try:
-        for level in range(1, max_levels + 1):
+        for level in count(1):
             step = frontier.join(adj, frontier.node == adj.a).select(
                 F.col("b").alias("node"), F.concat("path", F.array("b")).alias("path"))
             step = step.join(visited, "node", "left_anti").groupBy("node").agg(F.min("path").alias("path"))
@@ -151,7 +153,6 @@ def shortest_path(edges: DataFrame, src: str, dst: str, types: list[str], max_le
             if not frontier.take(1):
                 return empty
             visited = cut_lineage(visited.unionByName(frontier.select("node")))
-        return empty
     finally:
         adj.unpersist()
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.numeric import as_double
 from driftline.functions.scan import Run, running
 from driftline.sources.messages import to_messages
 
@@ -34,7 +35,7 @@ def source_of(file_name: F.Column) -> F.Column:
 
 
 def _count(c: F.Column) -> F.Column:
-    return F.when(c.isNull() | (c == ""), 0.0).otherwise(F.trim(c).try_cast("double"))
+    return F.when(c.isNull() | (c == ""), 0.0).otherwise(as_double(F.trim(c)))
 
 
 def clean_posts(exports: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def post_keys(clean: DataFrame) -> DataFrame:
     comment's post id unless empty, else ``record_<position>``."""
     src = source_of(F.col("file_name"))
     ident = F.col("ident")
-    zero = F.coalesce(F.trim(ident).try_cast("double") == 0, F.lit(False))
+    zero = F.coalesce(as_double(F.trim(ident)) == 0, F.lit(False))
     usable = F.when(src == "twitter", (ident != "") & ~zero).otherwise(ident != "")
     return clean.withColumn("message_key", F.when(F.coalesce(usable, F.lit(False)), ident)
                             .otherwise(F.concat(F.lit("record_"), F.col("position").cast("string"))))

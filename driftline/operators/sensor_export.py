@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.functions.numeric import as_int, as_long, finite_or_null
+from driftline.functions.numeric import as_double, as_int, as_long, finite_or_null
 from driftline.functions.scan import Run, running
 
 REQUIRED = ["record_id", "atd_device_id", "intersection_name"]
@@ -37,7 +37,7 @@ def null_profile(raw: DataFrame) -> DataFrame:
 
 
 def _number(c: str) -> F.Column:
-    return finite_or_null(F.trim(F.col(c)).try_cast("double"))
+    return finite_or_null(as_double(F.trim(F.col(c))))
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:

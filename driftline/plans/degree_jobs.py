@@ -100,7 +100,7 @@ def hadoop_in_degree_job(spark: SparkSession, data_dir: str, output_dir: str | N
     edges = E.parse_edge_lines(table(spark, data_dir, "edge_lines"))
     deg = D.in_degree(edges, BY)
     write_degree_text(deg, f"{out}/in_degree")
-    return (spark.read.csv(f"{out}/in_degree", sep="\t", schema="node_id string, in_degree long, dataset string")
+    return (E.read_degree_table(spark, f"{out}/in_degree", by=["dataset"])
             .select("dataset", "node_id", "in_degree"))
 
 

@@ -10,12 +10,13 @@ kept aside instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MESSAGE_ID = ["topic", "msg_partition", "msg_offset"]
-_CORRUPT = "_corrupt_value"
+# What the parser makes of the bare literals for numbers that are not finite.
+_QUOTED_LITERALS = ['"NaN"', '"Infinity"', '"-Infinity"']
 
 
 def distinct_messages(msgs: DataFrame) -> DataFrame:
@@ -28,16 +29,20 @@ def decode_json_fields(msgs: DataFrame, fields: list[str], value_col: str = "msg
     """Add ``value_ok`` and one text column per field of the JSON object in
     ``value_col``.  The non-standard literal ``NaN`` is accepted.  Nested
     values arrive as their JSON text."""
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                          + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(F.col(value_col), schema,
-                         {"columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true",
-                          "mode": "PERMISSIVE"})
-    out = msgs.withColumn(into, parsed)
-    ok = F.col(into).isNotNull() & F.col(f"{into}.{_CORRUPT}").isNull()
-    out = out.withColumn("value_ok", F.coalesce(ok, F.lit(False)))
-    return out.select(*msgs.columns, "value_ok",
-                      *[F.when(F.col("value_ok"), F.col(f"{into}.{f}")).alias(f) for f in fields])
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    # As the only element of an array, text after the object or a second
+    # object shows; a parser of single objects would stop reading before it.
+    value = F.col(value_col)
+    alone = F.when(value.rlike(r"(?s)^\s*\{.*\}\s*$"), F.concat(F.lit("["), value, F.lit("]")))
+    parsed = F.from_json(alone, schema, {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    out = msgs.withColumn(into, F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))))
+    out = out.withColumn("value_ok", F.col(into).isNotNull())
+
+    def field(name: str) -> Column:
+        text = F.col(f"{into}.{name}")
+        return F.when(text.isin(_QUOTED_LITERALS), F.btrim(text, F.lit('"'))).otherwise(text).alias(name)
+
+    return out.select(*msgs.columns, "value_ok", *[field(f) for f in fields])
 
 
 def with_source_metadata(msgs: DataFrame, default_key: str = "no-key") -> DataFrame:

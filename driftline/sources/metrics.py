@@ -11,6 +11,7 @@ adding it twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,6 +116,8 @@ def read_metric_tables(spark, path: str) -> dict[str, DataFrame]:
         target = f"{path}/{name}"
         try:
             stored[name] = spark.read.schema(full).option("basePath", target).parquet(target)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             stored[name] = spark.createDataFrame([], full)
     return stored

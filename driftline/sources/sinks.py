@@ -5,6 +5,7 @@ caller continues from stored data rather than recomputing the lineage."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] = (), mode: str = "overwrite") -> DataFrame:
@@ -12,7 +13,9 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] = (), mode:
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # With the written schema, text in partition folders stays text ("007").
+    data = [c for c in df.columns if c not in partition_by]
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*data, *partition_by)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",",
@@ -30,5 +33,5 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def write_degree_text(df: DataFrame, path: str, by: list[str] = ("dataset",)) -> None:
     """``node<TAB>degree`` text part files, one folder per group of ``by``."""
-    df.select(*by, "node_id", "in_degree").write.mode("overwrite").partitionBy(*by) \
-        .option("sep", "\t").csv(path)
+    line = F.concat("node_id", F.lit("\t"), F.col("in_degree").cast("string"))
+    df.select(*by, line.alias("value")).write.mode("overwrite").partitionBy(*by).option("lineSep", "\n").text(path)

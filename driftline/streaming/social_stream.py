@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from driftline.operators import social as S
 from driftline.sources.messages import MESSAGE_ID
-from driftline.streaming.traffic_stream import DEDUPE_DELAY, _stored, stream_source, table_glob
+from driftline.streaming.traffic_stream import _stored, stream_source, table_glob
 
 WATERMARK_DELAY = f"{S.ALLOWED_DELAY_SECONDS} seconds"
 
 
 def _deduped(messages: DataFrame) -> DataFrame:
-    return messages.withWatermark("msg_time", DEDUPE_DELAY).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    return messages.dropDuplicates(MESSAGE_ID)
 
 
 def _event_time_deduped(events: DataFrame) -> DataFrame:

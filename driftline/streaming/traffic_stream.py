@@ -14,8 +14,8 @@ files with the same columns) with one checkpoint each:
 Every sink writes a micro-batch into its own ``batch=<id>`` folder in
 overwrite mode, so a batch replayed after a failure replaces its earlier
 attempt; together with the checkpoints a stop and restart neither loses nor
-repeats output.  Redelivered messages are dropped within a watermark on
-broker time (one day by default, see ``DEDUPE_DELAY``).  Per-record outputs
+repeats output.  Redelivered messages are recognised by their identity, however
+late they come; the state for this holds every identity seen.  Per-record outputs
 follow arrival order, which must agree with ``seq`` across micro-batches
 (rows inside one micro-batch are sorted by ``seq``).
 """
@@ -26,6 +26,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -36,11 +37,6 @@ from driftline.sources.metrics import metric_messages
 
 MESSAGE_SCHEMA = ("topic string, msg_partition int, msg_offset long, msg_key string, msg_value string, "
                   "msg_time timestamp")
-# Redelivered copies share their broker time, so they are recognised within
-# this delay.  Spark also drops, as late, a message whose broker time is more
-# than this delay older than the newest one seen in an earlier micro-batch,
-# so the delay must cover how far out of broker-time order files can arrive.
-DEDUPE_DELAY = "1 day"
 
 _SENSOR_OUT = ("kind string, seq long, sensor_id string, date string, availability_percentage double, "
                "received_windows long, alert_type string, intersection string, volume long, threshold double, "
@@ -65,11 +61,10 @@ def table_glob(path: str) -> str:
     return f"{head}/{name[:-1]}[{name[-1]}]"
 
 
-def stream_readings(messages: DataFrame, dedupe_delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Readings from a message stream, redelivered copies dropped within
-    ``dedupe_delay`` of broker time."""
-    deduped = messages.withWatermark("msg_time", dedupe_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
-    return T.traffic_readings(T.decode_sensor_messages(deduped, dedupe=False))
+def stream_readings(messages: DataFrame) -> DataFrame:
+    """Readings from a message stream without redelivered copies.  There is no
+    watermark, since it would also drop messages that arrive out of order."""
+    return T.traffic_readings(T.decode_sensor_messages(messages.dropDuplicates(MESSAGE_ID), dedupe=False))
 
 
 def _round2(num: int, den: int) -> float:
@@ -100,7 +95,7 @@ def _per_sensor(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Itera
             hours.append(int(r.hour))
         n = len(hours)
         if n % 10 == 0:
-            out.append(("availability", r.seq, sensor, r.date_key, _round2(n, 96), n, None, None, None, None,
+            out.append(("availability", r.seq, sensor, r.date_key, _round2(n * 100, 96), n, None, None, None, None,
                         None, None, *blank))
         if r.volume > T.HIGH_VOLUME_THRESHOLD:
             out.append(("alert", r.seq, sensor, None, None, None, "HIGH_VOLUME", r.intersection_name, r.volume,
@@ -158,7 +153,9 @@ def _run(df: DataFrame, name: str, out: str, mode: str) -> None:
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema + ", batch int").option("basePath", path).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema + ", batch int")
 
 

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from driftline.functions.numeric import as_double
 from driftline.operators import degrees as D
 from driftline.operators import graph as G
 from driftline.operators import logs as L
@@ -13,6 +14,7 @@ from driftline.operators import report as R
 from driftline.operators import social as S
 from driftline.operators import traffic as T
 from driftline.sources import edges as E
+from driftline.sources.messages import decode_json_fields
 
 UTC = dt.timezone.utc
 
@@ -277,3 +279,26 @@ def test_options_distinct_walks_fallback_time_drop_and_changelog(spark):
     assert [r.tweet_id for r in S.tweet_events(tweets, on_error="drop").collect()] == ["2"]
     counts = S.running_count(S.with_matches(S.tweet_events(tweets)), "seen").orderBy("msg_offset").collect()
     assert [r.seen for r in counts] == [1, 2]
+
+
+def test_message_values_must_be_one_json_object(spark):
+    # Deliberately broken values, made up for the test.
+    values = ['{"a": 1}', '{"a": 1} xyz', '{"a": 1}{"a": 2}', "{'a': 1}", '{"a": 1}] x', '[{"a": 1}]', '{"a": 1', "", None, ' {"a": NaN} ', "{}"]
+    rows = spark.createDataFrame(list(enumerate(values)), "i int, msg_value string")
+    found = {r.i: (r.value_ok, r.a) for r in decode_json_fields(rows, ["a"]).collect()}
+    assert [i for i in found if found[i][0]] == [0, 9, 10]
+    assert found[0][1] == "1" and found[9][1] == "NaN" and found[10][1] is None
+
+
+def test_numbers_are_decimal_text(spark):
+    texts = ["5", " 5.5 ", "-1e3", ".5", "5d", "0x1p3", "x", "", None, "NaN"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    found = [r.n for r in rows.select("i", as_double(F.col("t")).alias("n")).orderBy("i").collect()]
+    assert found[:4] == [5.0, 5.5, -1000.0, 0.5] and found[4:9] == [None] * 5 and math.isnan(found[9])
+
+
+def test_shortest_path_has_no_length_limit(spark):
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(5)]
+    edges = G.edge_table(spark.createDataFrame([(a, "T", b, None) for a, b in chain],
+                                               "src_id string, rel_type string, dst_id string, rating int"))
+    assert G.shortest_path(edges, "n000", "n005", ["T"]).first().hop_count == 5
