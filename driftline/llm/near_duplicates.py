@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from driftline.llm.components import TASK_ROWS, connected_components
 from driftline.llm.word_hashes import documents, mix, shingles, word_hashes
-from driftline.session import cut_lineage
+from driftline.session import cut_lineage, stored
 
 SHINGLE = 5
 #: Signature: so many bands of so many samples.  Pairs of similarity 0.8
@@ -29,8 +29,8 @@ SHINGLE = 5
 BANDS, BAND_SIZE = 10, 3
 #: Shingles in at most this share of all documents have the full weight.
 RARE = 0.1
-#: Rounds that compare each band with one of its documents, at most.
-ROUNDS = 6
+#: Shingles of the documents that one task compares with each other.
+BLOCK_SHINGLES = 500_000
 _SKETCH_BITS = 16
 
 
@@ -113,7 +113,7 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def _signed(texts: DataFrame, shares: Broadcast) -> DataFrame:
-    """``id``, ``content`` (equal for equal weighted sets) and band hashes."""
+    """``id``, ``content`` (equal for equal weighted sets), number of shingles and band hashes."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -126,12 +126,12 @@ def _signed(texts: DataFrame, shares: Broadcast) -> DataFrame:
                 for k in range(BAND_SIZE):
                     bands = mix(bands * np.uint64(0xD6E8FEB86659FD93) + samples[:, k])
                 content = mix(keys * np.uint64(2) + counts.astype(np.uint64)).sum(dtype=np.uint64)
-                rows.append((key, content.astype(np.int64).item(), bands.view(np.int64).tolist()))
+                rows.append((key, content.astype(np.int64).item(), len(keys), bands.view(np.int64).tolist()))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["id", "content", "bands"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["id", "content", "size", "bands"])
 
-    types = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
-    return texts.mapInArrow(sign, "id long, content long, bands array<long>")
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+    return texts.mapInArrow(sign, "id long, content long, size long, bands array<long>")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, shares: Broadcast) -> DataFrame:
@@ -150,18 +150,73 @@ def _verified(pairs: DataFrame, texts: DataFrame, shares: Broadcast) -> DataFram
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, similarity double")
 
 
+def block_links(part: np.ndarray, asks: np.ndarray, near_pivot: np.ndarray, sets: list[tuple[np.ndarray, np.ndarray]],
+                least: float) -> list[tuple[int, int]]:
+    """Links between the rows that ask and the others of their part, as row numbers.
+
+    An inverted index of the others gives an asking row its exact similarity
+    to all of them at once.  Rows that are linked already, directly or through
+    others, get one link together, so there are never more links than rows.
+    """
+    others = np.flatnonzero(~asks)
+    if not len(others):
+        return []
+
+    def keyed(i: int) -> np.ndarray:
+        return mix(sets[i][0] ^ part[i].astype(np.uint64))
+
+    keys = np.concatenate([keyed(i) for i in others])
+    order = np.argsort(keys)
+    keys, weight = keys[order], np.concatenate([sets[i][1] for i in others])[order]
+    owner = np.repeat(np.arange(len(others)), [len(sets[i][0]) for i in others])[order]
+    total = np.array([sets[i][1].sum() for i in others])
+    # Rows near the pivot of their part are one cluster from the start.
+    cluster = np.arange(len(others))
+    _, first, of = np.unique(part[others], return_index=True, return_inverse=True)
+    near = near_pivot[others]
+    cluster[near] = len(others) + first[of][near]
+    links = []
+    for i in np.flatnonzero(asks):
+        mine, own = keyed(i), sets[i][1]
+        low, high = np.searchsorted(keys, mine), np.searchsorted(keys, mine, "right")
+        n = high - low
+        at = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+        common = np.bincount(owner[at], np.minimum(np.repeat(own, n), weight[at]), len(others))
+        similar = np.flatnonzero(common >= least * (own.sum() + total - common) - 1e-9)
+        found, one = np.unique(cluster[similar], return_index=True)
+        links += [(int(i), int(others[j])) for j in similar[one]]
+        if len(found) > 1:
+            cluster[np.isin(cluster, found)] = found[0]
+    return links
+
+
+def _links_in_bands(rows: DataFrame, shares: Broadcast, least: float) -> DataFrame:
+    """Links ``a``, ``b`` of rows ``task``, ``part``, ``asks``, ``near_pivot``, ``id``, ``text``."""
+    def compare(table: pa.Table) -> pa.Table:
+        known = {}
+        ids, sets = table.column("id").to_numpy(), []
+        for key, text in zip(ids, table.column("text")):
+            if key not in known:
+                known[key] = weighted_set(text.as_py() or "", shares.value)
+            sets.append(known[key])
+        flags = (np.array(table.column(c).to_pylist(), bool) for c in ("asks", "near_pivot"))
+        found = np.array(block_links(table.column("part").to_numpy(), *flags, sets, least), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
+
+    return rows.groupBy("task").applyInArrow(compare, "a long, b long").where("a <> b")
+
+
 def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str = "text",
                           least: float = 0.8) -> DataFrame:
     """``doc_id``, ``group_id`` (smallest document id of the group), ``kept``
     (the document with that id) and ``group_size`` for every document.
 
     Texts with equal shingles are one content; only one document stands for
-    each.  Contents that share a band are first compared with one of them, in
-    a few rounds that each take another one.  Then the pairs of the band that
-    are still in two groups are compared, except where their similarities to
-    the first document differ so much that, by the triangle inequality, they
-    cannot be similar.  So no link is lost, while a band full of near copies
-    never turns into all its pairs.
+    each.  Contents that share a band are first compared with the pivot of the
+    band, the one that has most company in all its bands.  Those not similar
+    to it are then compared with everyone in the band, block by block.  So no
+    link is lost, while a band full of near copies never turns into all its
+    pairs.
 
     Null texts and texts without words are alone in their group, as are rows
     with a null id.  Rows that repeat an id are one document and give one row.
@@ -170,57 +225,36 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", doc_text:
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(doc_text).alias("text"))
     shares = spark.sparkContext.broadcast(document_frequencies(texts))
-    signed = cut_lineage(_signed(texts, shares))
-    contents = signed.groupBy("content").agg(F.min(F.struct("id", "bands")).alias("first")).select("content", "first.*")
-    banded = contents.select("id", F.explode("bands").alias("band"))
-    crowded = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    signed = stored(_signed(texts, shares), "signatures")
+    contents = signed.groupBy("content").agg(F.min(F.struct("id", "size", "bands")).alias("first")).select("content", "first.*")
+    banded = contents.select("id", "size", F.explode("bands").alias("band"))
+    crowded = (banded.groupBy("band").agg(F.count("*").alias("n"), F.sum("size").alias("band_size")).where("n > 1"))
     members = cut_lineage(banded.join(crowded, "band"))
-    # The rounds work on narrow rows: a few tasks suffice, and each writes its own shuffle files.
-    crowd = members.count()
-    tasks = crowd // TASK_ROWS + 1
-    members = members.coalesce(tasks)
+    # Later steps work on narrow rows: a few tasks suffice, and each writes its own shuffle files.
+    members = members.coalesce(members.count() // TASK_ROWS + 1)
+    company = members.groupBy("id").agg(F.sum("n").alias("company"))
     # Only texts that some comparison may need are moved.
-    candidates = cut_lineage(texts.join(members.select("id").distinct().hint("shuffle_hash"), "id").dropDuplicates(["id"]))
-
-    links = tested = groups = to_first = None
-    turn, last = 0, False
-    while not last:
-        placed = members.withColumn("group", F.col("id"))
-        if groups is not None:
-            placed = (members.join(groups, members["id"] == groups["node"], "left")
-                      .select("id", "band", F.coalesce("component", "id").alias("group")))
-        if turn:
-            # Pairs of a band that are in two groups; few of them can all be compared.
-            open_pairs = (placed.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band")
-                          .agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-                          .agg(F.sum("pairs")).first()[0] or 0)
-            last = not found.take(1) or open_pairs <= crowd or turn == ROUNDS
-        if not last:
-            pivot = placed.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band", F.lit(turn)).alias("h"), "id", "group")).alias("p"))
-            pairs = placed.join(pivot, "band").where("group <> p.group").select("id", F.col("p.id").alias("other"))
-        else:
-            mixed = (placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                     .where("low < high").select("band"))
-            left = placed.join(mixed, "band").join(to_first, ["band", "id"])
-            right = left.select("band", F.col("id").alias("other"), F.col("group").alias("other_group"), F.col("near").alias("other_near"))
-            pairs = (left.join(right, "band").where("id < other and group <> other_group")
-                     .where(F.abs(F.col("near") - F.col("other_near")) <= 1 - least + 1e-9).select("id", "other"))
-        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        checked = cut_lineage(_verified(pairs, candidates, shares)).coalesce(tasks)
-        if not turn:
-            # Similarity of every member to the first pivot of its band.
-            centred = placed.join(pivot.select("band", F.col("p.id").alias("other")), "band")
-            to_first = cut_lineage(
-                centred.withColumn("a", F.least("id", "other")).withColumn("b", F.greatest("id", "other")).join(checked, ["a", "b"], "left")
-                .select("band", "id", F.coalesce("similarity", F.lit(1.0)).alias("near"))).coalesce(tasks)
-        found = checked.where(F.col("similarity") >= least).select("a", "b")
-        links = found if links is None else links.union(found)
-        tested = checked.select("a", "b") if tested is None else tested.union(checked.select("a", "b"))
-        if turn == 0 or found.take(1):
-            groups = connected_components(links)
-        turn += 1
+    candidates = stored(texts.join(company.select("id").hint("shuffle_hash"), "id").dropDuplicates(["id"]), "candidates")
+
+    pivots = (members.join(company, "id").groupBy("band")
+              .agg(F.min(F.struct(-F.col("company"), "id")).alias("p")).select("band", F.col("p.id").alias("pivot")))
+    placed = cut_lineage(members.join(pivots, "band"))
+    pairs = placed.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+    checked = cut_lineage(_verified(pairs, candidates, shares))
+    near = checked.where(F.col("similarity") >= least).select("a", "b")
+
+    placed = (placed.join(near.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.lit(True).alias("near")), ["id", "pivot"], "left")
+              .withColumn("near_pivot", F.coalesce("near", F.col("id") == F.col("pivot"))))
+    unsettled = placed.where("n > 2 and not near_pivot").select("band").distinct()
+    blocks = F.ceil(F.col("band_size") / BLOCK_SHINGLES)
+    unsettled_rows = cut_lineage(placed.join(unsettled, "band").withColumn("blocks", blocks))
+    tasks = (unsettled_rows.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    answering = unsettled_rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("asks", F.lit(False))
+    asking = (unsettled_rows.where("not near_pivot").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .withColumn("asks", F.lit(True)))
+    rows = (answering.unionByName(asking).withColumn("part", F.xxhash64("band", "block"))
+            .select("id", "part", F.pmod("part", F.lit(tasks)).alias("task"), "asks", "near_pivot"))
+    groups = connected_components(near.union(_links_in_bands(rows.join(candidates, "id"), shares, least)))
 
     # Groups of contents, then of all documents with these contents.
     grouped = (contents.join(groups, contents["id"] == groups["node"], "left")
