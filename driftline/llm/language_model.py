@@ -1,9 +1,13 @@
 """Score documents with an n-gram language model of the whole corpus.
 
-The model is a set of count tables keyed by n-gram hash.  The n-grams of all
-documents are joined to them, and each word is scored by stupid backoff: the
-longest n-gram that other documents share gives its relative frequency, and
-every order given up costs a fixed factor.
+The model is a set of count tables partitioned by n-gram hash.  The n-grams
+of all documents are joined to them, and each word is scored by stupid
+backoff: the longest n-gram that other documents share gives its relative
+frequency, and every order given up costs a fixed factor.
+
+Documents are dealt into chunks.  A chunk counts its n-grams before they are
+moved and sends each partition of the count tables one block of sorted keys;
+the totals come back in the same order, so no key travels twice.
 """
 
 from __future__ import annotations
@@ -16,36 +20,64 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.llm.word_hashes import documents, mix, shingles, word_hashes
+from driftline.llm.word_hashes import mix, shingles, word_hashes
 
 BACKOFF = 0.4
+#: Characters of text in a chunk; a task holds about 30 bytes for each.
+CHUNK_CHARS = 8_000_000
 
 
-def ngrams(text: str, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each order: distinct n-gram keys, their counts in the text, and for
-    every position the index of the n-gram that ends there."""
+def ngrams(text: str, order: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each order from 0: distinct n-gram keys, their counts in the text,
+    and for every position the index of the n-gram that starts there.  The one
+    n-gram of order 0 is empty and occurs once a word."""
     words = word_hashes(text)
+    found = [(np.zeros(1, np.uint64), np.array([len(words)]), np.zeros(len(words), np.int64))]
     for n in range(1, order + 1):
         keys, index, counts = np.unique(mix(shingles(words, n) + np.uint64(n)), return_inverse=True, return_counts=True)
-        yield n, keys, counts, index
+        found.append((keys, counts, index))
+    return found
 
 
-def backoff_score(counts: list[np.ndarray], total: int) -> float:
+def backoff_score(counts: list[np.ndarray]) -> float:
     """Sum of log scores of a document's words.
 
-    ``counts[n - 1][i]`` tells how often the n-gram that starts at word ``i``
-    occurs in other documents, which have ``total`` words together.
+    ``counts[n][i]`` tells how often the n-gram that starts at word ``i``
+    occurs in other documents; ``counts[0]`` is the number of their words.
     """
     words = len(counts[0])
-    score = np.log(np.maximum(counts[0], 0.5) / max(total, 1))
-    for n in range(2, len(counts) + 1):
-        whole, context = counts[n - 1], counts[n - 2][:max(0, words - n + 1)]
+    score = np.log(np.maximum(counts[1], 0.5) / np.maximum(counts[0], 1))
+    for n in range(2, len(counts)):
+        whole, context = counts[n], counts[n - 1][:max(0, words - n + 1)]
         last = np.arange(n - 1, words)
         score[last] = np.where(whole > 0, np.log(np.maximum(whole, 1) / np.maximum(context, 1)), score[last] + math.log(BACKOFF))
     return float(score.sum())
 
 
-def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str = "text", order: int = 3) -> DataFrame:
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with all lowest bytes first, then all second bytes and so
+    on: the many zero bytes of small numbers lie together and compress away."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
+def chunk_counts(grams: list[list[tuple]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct n-grams of several documents and their counts."""
+    keys, index = np.unique(np.concatenate([g[0] for doc in grams for g in doc]), return_inverse=True)
+    return keys, np.bincount(index, np.concatenate([g[1] for doc in grams for g in doc])).astype(np.int64)
+
+
+def _one_text_each(texts: DataFrame) -> DataFrame:
+    """Of rows that repeat an id only the first text in sorting order."""
+    repeated = texts.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    return texts.groupBy("doc_id").agg(F.min("text").alias("text")) if repeated.take(1) else texts
+
+
+def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str = "text", order: int = 3,
+                    chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_score`` (sum over words) and
     ``mean_log_score`` of every document under the model of all others.
 
@@ -54,49 +86,43 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str =
     Rows that repeat an id are one document, of which the first text in
     sorting order counts; other columns are ignored.
 
-    The corpus is moved once to count its n-grams and once to join them, so
-    disk use is several times the input.  Counting combines within each task
-    first, and adaptive execution splits the join at frequent n-grams.
+    There are as many partitions of the count tables as chunks, so both keep
+    their size when the corpus grows.  An n-gram reaches its partition at most
+    once from each chunk, however frequent it is.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(doc_text).alias("text"))
+    texts = _one_text_each(docs.select(F.col(doc_id).alias("doc_id"), F.col(doc_text).alias("text")))
     kind = dict(texts.dtypes)["doc_id"]
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, text in documents(batches):
-            for n, keys, counts, index in ngrams(text, order):
-                at = np.argsort(index, kind="stable").astype(np.int32)
-                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key] * len(keys), texts_type), pa.array(np.full(len(keys), n, np.int8)), pa.array(keys.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(at))], names=["doc_id", "n", "gram", "starts"])
-
-    texts_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
-    grams = texts.mapInArrow(explode, f"doc_id {kind}, n byte, gram long, starts array<int>")
-    tables = grams.groupBy("gram").agg(F.sum(F.size("starts")).alias("everywhere"))
-    total = grams.where("n = 1").agg(F.sum(F.size("starts"))).first()[0] or 0
-    joined = (grams.join(tables, "gram")
-              .select("doc_id", F.struct("n", "starts", (F.col("everywhere") - F.size("starts")).alias("others")).alias("g")))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for found in batch.column("grams"):
-                own = found.values.flatten()
-                n, others = own[0].to_numpy(), own[2].to_numpy()
-                starts = own[1]
-                sizes = np.diff(starts.offsets.to_numpy())
-                at, n, others = starts.flatten().to_numpy(), np.repeat(n, sizes), np.repeat(others, sizes)
-                counts = []
-                for k in range(1, order + 1):
-                    counts.append(np.zeros(int((n == k).sum()), np.int64))
-                    counts[-1][at[n == k]] = others[n == k]
-                rows.append((len(counts[0]), backoff_score(counts, total - len(counts[0]))))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([r[0] for r in rows], pa.int64()),
-                                              pa.array([r[1] for r in rows], pa.float64())], names=["doc_id", "n_words", "log_score"])
-
-    scored = (joined.groupBy("doc_id").agg(F.collect_list("g").alias("grams"))
-              .mapInArrow(score, f"doc_id {kind}, n_words long, log_score double"))
-    everyone = texts.select("doc_id").distinct()
-    return (everyone.join(scored.withColumnRenamed("doc_id", "_scored"), F.col("doc_id").eqNullSafe(F.col("_scored")), "left")
-            .select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("log_score", F.lit(0.0)).alias("log_score"),
-                    (F.col("log_score") / F.col("n_words")).alias("mean_log_score")))
+    chunks = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // chunk_chars + 1
+    dealt = texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"))
+    starts = np.array([k * 2 ** 64 // chunks for k in range(chunks)], np.uint64)
+
+    def count(docs: pa.Table) -> pa.Table:
+        keys, counts = chunk_counts([ngrams(t.as_py() or "", order) for t in docs.column("text")])
+        edges = np.append(np.searchsorted(keys, starts), len(keys))
+        used = np.flatnonzero(np.diff(edges))
+        return pa.table({
+            "chunk": np.full(len(used), docs.column("chunk")[0].as_py()), "part": used,
+            "keys": pa.array([to_bytes(np.diff(keys[edges[k]:edges[k + 1]], prepend=np.uint64(0))) for k in used], pa.binary()),
+            "counts": pa.array([to_bytes(counts[edges[k]:edges[k + 1]]) for k in used], pa.binary())})
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        keys = [np.cumsum(from_bytes(b.as_py()), dtype=np.uint64) for b in blocks.column("keys")]
+        edges = np.cumsum([0, *map(len, keys)])
+        _, index = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(index, np.concatenate([from_bytes(b.as_py()) for b in blocks.column("counts")]))[index]
+        return pa.table({"chunk": blocks.column("chunk"), "part": blocks.column("part"),
+                         "totals": pa.array([to_bytes(totals[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())})
+
+    def score(docs: pa.Table, tables: pa.Table) -> pa.Table:
+        grams = [ngrams(t.as_py() or "", order) for t in docs.column("text")]
+        keys, _ = chunk_counts(grams)
+        totals = np.concatenate([from_bytes(b.as_py()) for b in tables.sort_by("part").column("totals")]).astype(np.int64)
+        scores = [backoff_score([(totals[np.searchsorted(keys, k)] - own)[index] for k, own, index in doc]) for doc in grams]
+        return pa.table({"doc_id": docs.column("doc_id"), "n_words": pa.array([len(doc[0][2]) for doc in grams], pa.int64()),
+                         "log_score": pa.array(scores, pa.float64())})
+
+    blocks = dealt.groupBy("chunk").applyInArrow(count, "chunk long, part long, keys binary, counts binary")
+    tables = blocks.groupBy("part").applyInArrow(add_up, "chunk long, part long, totals binary")
+    scored = (dealt.groupBy("chunk").cogroup(tables.groupBy("chunk"))
+              .applyInArrow(score, f"doc_id {kind}, n_words long, log_score double"))
+    return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
