@@ -13,7 +13,6 @@ the totals come back in the same order, so no key travels twice.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +26,11 @@ BACKOFF = 0.4
 CHUNK_CHARS = 8_000_000
 
 
-def ngrams(text: str, order: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each order from 0: distinct n-gram keys, their counts in the text,
-    and for every position the index of the n-gram that starts there.  The one
-    n-gram of order 0 is empty and occurs once a word."""
+def ngrams(text: str, order: int) -> list[np.ndarray]:
+    """For each order from 0 the key of the n-gram that starts at every word.
+    The one n-gram of order 0 is empty and occurs once a word."""
     words = word_hashes(text)
-    found = [(np.zeros(1, np.uint64), np.array([len(words)]), np.zeros(len(words), np.int64))]
-    for n in range(1, order + 1):
-        keys, index, counts = np.unique(mix(shingles(words, n) + np.uint64(n)), return_inverse=True, return_counts=True)
-        found.append((keys, counts, index))
-    return found
+    return [np.zeros(len(words), np.uint64), *(mix(shingles(words, n) + np.uint64(n)) for n in range(1, order + 1))]
 
 
 def backoff_score(counts: list[np.ndarray]) -> float:
@@ -64,10 +58,10 @@ def from_bytes(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
-def chunk_counts(grams: list[list[tuple]]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct n-grams of several documents and their counts."""
-    keys, index = np.unique(np.concatenate([g[0] for doc in grams for g in doc]), return_inverse=True)
-    return keys, np.bincount(index, np.concatenate([g[1] for doc in grams for g in doc])).astype(np.int64)
+def others_counts(grams: np.ndarray, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How often each n-gram of a document occurs elsewhere, given the totals of sorted keys."""
+    distinct, index, own = np.unique(grams, return_inverse=True, return_counts=True)
+    return (totals[np.searchsorted(keys, distinct)] - own)[index]
 
 
 def _one_text_each(texts: DataFrame) -> DataFrame:
@@ -97,7 +91,7 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str =
     starts = np.array([k * 2 ** 64 // chunks for k in range(chunks)], np.uint64)
 
     def count(docs: pa.Table) -> pa.Table:
-        keys, counts = chunk_counts([ngrams(t.as_py() or "", order) for t in docs.column("text")])
+        keys, counts = np.unique(np.concatenate([g for t in docs.column("text") for g in ngrams(t.as_py() or "", order)]), return_counts=True)
         edges = np.append(np.searchsorted(keys, starts), len(keys))
         used = np.flatnonzero(np.diff(edges))
         return pa.table({
@@ -115,10 +109,12 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str =
 
     def score(docs: pa.Table, tables: pa.Table) -> pa.Table:
         grams = [ngrams(t.as_py() or "", order) for t in docs.column("text")]
-        keys, _ = chunk_counts(grams)
-        totals = np.concatenate([from_bytes(b.as_py()) for b in tables.sort_by("part").column("totals")]).astype(np.int64)
-        scores = [backoff_score([(totals[np.searchsorted(keys, k)] - own)[index] for k, own, index in doc]) for doc in grams]
-        return pa.table({"doc_id": docs.column("doc_id"), "n_words": pa.array([len(doc[0][2]) for doc in grams], pa.int64()),
+        keys = np.unique(np.concatenate([g for doc in grams for g in doc]))
+        totals = np.zeros(0, np.int64)
+        if len(keys):
+            totals = np.concatenate([from_bytes(b.as_py()) for b in tables.sort_by("part").column("totals")]).astype(np.int64)
+        scores = [backoff_score([others_counts(g, keys, totals) for g in doc]) for doc in grams]
+        return pa.table({"doc_id": docs.column("doc_id"), "n_words": pa.array([len(doc[0]) for doc in grams], pa.int64()),
                          "log_score": pa.array(scores, pa.float64())})
 
     blocks = dealt.groupBy("chunk").applyInArrow(count, "chunk long, part long, keys binary, counts binary")

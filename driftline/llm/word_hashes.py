@@ -33,7 +33,10 @@ _FOREIGN_PUNCTUATION = re.compile(r"[^\w\x00-\x7f]+")
 
 def word_hashes(text: str) -> np.ndarray:
     """One fingerprint per word: a run of letters and digits, in lower case."""
-    data = np.frombuffer(_FOREIGN_PUNCTUATION.sub(" ", text.lower()).encode("utf-8", "replace"), np.uint8)
+    text = text.lower()
+    if not text.isascii():
+        text = _FOREIGN_PUNCTUATION.sub(" ", text)
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     at = np.flatnonzero(_WORD_BYTE[data])
     if not len(at):
         return np.empty(0, np.uint64)
