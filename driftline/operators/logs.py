@@ -94,29 +94,27 @@ def trailing_value_series(lines: DataFrame) -> DataFrame:
 
 def describe_samples(samples: DataFrame, metrics: list[str], by: list[str] = ("run",)) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles (linear interpolation
-    at ``q * (n - 1)``) and max per group and metric.  Each value's rank
-    comes from a skew-safe running count, so no group is buffered whole."""
+    at ``q * (n - 1)``) and max per group and metric.  Ranks come from a
+    running sum over distinct values with their counts, so neither a large
+    group nor one value repeated very often is buffered whole."""
     by = list(by)
     stacked = ", ".join(f"'{m}', `{m}`" for m in metrics)
     long = samples.selectExpr(*by, f"stack({len(metrics)}, {stacked}) as (metric, value)") \
         .filter(F.col("value").isNotNull())
     keys = [*by, "metric"]
-    ranked = running(long, ["value"], [Run("_rank", "count")], keys=keys)
-    counts = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    r = ranked.join(counts, keys)
-    aggs = [F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
-            F.min("value").alias("min")]
+    stats = long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    ranked = running(long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n")), ["value"],
+                     [Run("_rank", "sum", "_n")], keys=keys)
+    quartiles = []
     for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
-        pos = F.lit(q) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos) + 1, F.ceil(pos) + 1
-        aggs += [F.max(F.when(F.col("_rank") == lo, F.col("value"))).alias(f"_{name}_lo"),
-                 F.max(F.when(F.col("_rank") == hi, F.col("value"))).alias(f"_{name}_hi"),
-                 F.first(pos - F.floor(pos)).alias(f"_{name}_f")]
-    aggs.append(F.max("value").alias("max"))
-    g = r.groupBy(*keys).agg(*aggs)
-    quart = [(F.col(f"_{n}_lo") + F.col(f"_{n}_f") * (F.col(f"_{n}_hi") - F.col(f"_{n}_lo"))).alias(n)
-             for n in ("p25", "p50", "p75")]
-    return g.select(*keys, "count", "mean", "stddev", "min", *quart, "max")
+        pos = F.lit(q) * (F.col("count") - 1)
+        lo, hi = (F.min(F.when(F.col("_rank") >= rank + 1, F.col("value"))) for rank in (F.floor(pos), F.ceil(pos)))
+        quartiles.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(name))
+    whole = ["count", "mean", "stddev", "min", "max"]
+    return ranked.join(stats, keys).groupBy(*keys, *whole).agg(*quartiles).select(
+        *keys, "count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
 def compare_runs(metric_tables: list[tuple[str, DataFrame]], before: str, after: str) -> DataFrame:

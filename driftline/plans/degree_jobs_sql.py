@@ -93,9 +93,11 @@ picked AS (
          CASE sep.s WHEN 0 THEN 'tab' WHEN 1 THEN 'space' WHEN 2 THEN 'comma' END AS separator,
          coalesce(CASE sep.s WHEN 0 THEN ok0 WHEN 1 THEN ok1 WHEN 2 THEN ok2 END, false) AS good
   FROM ok JOIN sep USING (file_name))
-SELECT dataset, file_name, any_value(separator) AS separator, count(*) AS candidate_lines,
+SELECT dataset, file_name, any_value(separator) AS separator, count(good) AS candidate_lines,
        count(*) FILTER (WHERE good) AS parsed_lines, count(*) FILTER (WHERE NOT good) AS skipped_lines
-FROM picked GROUP BY dataset, file_name"""
+FROM (SELECT dataset, file_name, separator, good FROM picked
+      UNION ALL SELECT DISTINCT dataset, file_name, NULL, NULL::BOOLEAN FROM edge_lines)
+GROUP BY dataset, file_name"""
 
 EDGE_FILE_PROFILE = r"""
 SELECT dataset, file_name, count(*) AS total_lines,

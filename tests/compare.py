@@ -7,6 +7,7 @@ import math
 
 import duckdb
 import pandas as pd
+from pyspark.sql import functions as F
 
 TABLES = ["sensor_messages", "sensor_downloads", "tweet_messages", "comment_messages", "post_exports",
           "graph_edges", "edge_lines", "members", "movies", "actors", "graph_rels", "monitor_lines",
@@ -47,6 +48,12 @@ def _norm(v):
     return v
 
 
+def nan_counts(spark_df) -> dict[str, int]:
+    """NaN values per column of doubles, which pandas cannot tell from nulls."""
+    doubles = [c for c, t in spark_df.dtypes if t in ("double", "float")]
+    return spark_df.agg(*(F.count_if(F.isnan(c)).alias(c) for c in doubles)).first().asDict()
+
+
 def _key_part(x):
     if x is None:
         return (0, "")

@@ -13,8 +13,10 @@ from driftline.operators import logs as L
 from driftline.operators import report as R
 from driftline.operators import social as S
 from driftline.operators import traffic as T
+from driftline.session import table
 from driftline.sources import edges as E
 from driftline.sources.messages import decode_json_fields
+from tests.compare import nan_counts
 
 UTC = dt.timezone.utc
 
@@ -302,3 +304,21 @@ def test_shortest_path_has_no_length_limit(spark):
     edges = G.edge_table(spark.createDataFrame([(a, "T", b, None) for a, b in chain],
                                                "src_id string, rel_type string, dst_id string, rating int"))
     assert G.shortest_path(edges, "n000", "n005", ["T"]).first().hop_count == 5
+
+
+def test_describe_samples_with_repeated_values(spark):
+    df = spark.createDataFrame([("a", x) for x in [0.0] * 50 + [1.0, 2.0, 9.0]] + [("b", 4.0)], "run string, x double")
+    got = {r.run: r for r in L.describe_samples(df, ["x"]).collect()}
+    assert tuple(got["a"])[2:3] + tuple(got["a"])[5:] == (53, 0.0, 0.0, 0.0, 0.0, 9.0)
+    assert (got["b"].p25, got["b"].p50, got["b"].p75, got["b"].stddev) == (4.0, 4.0, 4.0, None)
+
+
+def test_file_of_comments_alone_has_no_separator(spark):
+    lines = spark.createDataFrame([("d", "one", "# only"), ("d", "two", "1\t2")], "dataset string, file_name string, line string")
+    got = {r.file_name: tuple(r)[2:] for r in E.edge_file_separators(lines).collect()}
+    assert got == {"one": (None, 0, 0, 0), "two": ("tab", 1, 1, 0)}
+
+
+def test_nan_speeds_stay_apart_from_nulls(spark, data_root):
+    messages = table(spark, f"{data_root}/sf0.01", "sensor_messages")
+    assert nan_counts(T.decode_sensor_messages(messages))["speed_average"] > 0
