@@ -77,24 +77,29 @@ def weights(keys: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> np.ndar
     return counts * np.log(1 + 1 / share + 1) / np.log(1 + 1 / RARE + 1)
 
 
+def _gamma_quantiles(n: int) -> np.ndarray:
+    """Middles of ``n`` equally likely parts of a gamma distribution of shape 2."""
+    at = np.linspace(0, 24, 1 << 20)
+    return np.interp((np.arange(n) + 0.5) / n, 1 - (1 + at) * np.exp(-at), at).astype(np.float32)
+
+
+_GAMMA = _gamma_quantiles(1 << 16)
+_LOG_GAMMA = np.log(_GAMMA)
+
+
 def signature(keys: np.ndarray, weight: np.ndarray, samples: int) -> np.ndarray:
     """Improved consistent weighted sampling: for every sample the shingle and
     the step of its weight that come first.  Two sets agree in a sample with
     probability equal to their weighted Jaccard similarity."""
     seeds = mix(np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    one = mix(keys[None, :] ^ seeds[:, None])
-    two = mix(one + np.uint64(0x9E3779B97F4A7C15))
-    bits = np.uint64((1 << 21) - 1)
-
-    def uniform(x: np.ndarray, steps: int) -> np.ndarray:
-        return (x.astype(np.float32) + np.float32(0.5)) * np.float32(1 / steps)
-
-    # Two gamma variables of shape 2, from products of uniform ones, and a shift.
-    r = -np.log(uniform(one & bits, 1 << 21) * uniform((one >> np.uint64(21)) & bits, 1 << 21))
-    c = -np.log(uniform(two & np.uint64(0xFFFFFF), 1 << 24) * uniform(two >> np.uint64(40), 1 << 24))
-    shift = uniform(one >> np.uint64(43), 1 << 21)
+    bits = keys * (seeds | np.uint64(1))[:, None]
+    bits ^= bits >> np.uint64(32)
+    bits *= np.uint64(0xBF58476D1CE4E5B9)
+    # Sixteen bits each draw two gamma variables and a shift from 0 to 1.
+    draws = bits.view(np.uint16).reshape(samples, len(keys), 4)
+    r, log_c, shift = _GAMMA.take(draws[..., 1]), _LOG_GAMMA.take(draws[..., 2]), draws[..., 3] * np.float32(2 ** -16)
     step = np.floor(np.log(weight).astype(np.float32) / r + shift)
-    first = np.argmin(np.log(c) - r * (step - shift) - r, axis=1)
+    first = np.argmin(log_c - r * (step - shift + np.float32(1)), axis=1)
     at = np.arange(samples)
     return mix(keys[first] + step[at, first].astype(np.int64).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
