@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -41,23 +42,27 @@ class LanguageModel:
             for size in range(1, longest + 1):
                 for i in range(len(marked) - size + 1):
                     grams[size].setdefault(marked[i:i + size], np.zeros(len(at)))[at[language]] += n
-        self.words = self._frequencies(words)
         self.grams = [self._frequencies(g) for g in grams]
-        self.unseen: dict[str, np.ndarray] = {}
+        # Known words come first in the table of scores; unseen ones follow as they are met.
+        self.known = len(words)
+        self.rows = {word: i for i, word in enumerate(words)}
+        self.scores = np.array(list(self._frequencies(words).values())).reshape(self.known, len(at))
 
     def _frequencies(self, counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
         total = sum(counts.values(), np.zeros(len(self.languages))) + 0.5 * len(counts)
         return {key: np.log((n + 0.5) / total) for key, n in counts.items()}
 
-    def word(self, word: str) -> np.ndarray:
-        found = self.words.get(word)
-        if found is None:
-            found = self.unseen.get(word)
-        if found is None:
-            if len(self.unseen) >= self.cached_words:
-                self.unseen.clear()
-            found = self.unseen[word] = self._letters(f" {word} ")
-        return found
+    def _rows_of(self, words: Counter) -> np.ndarray:
+        """Rows of the words in the table of scores, which takes in unseen ones."""
+        if len(self.rows) - self.known >= self.cached_words:
+            self.rows = dict(islice(self.rows.items(), self.known))
+        unseen = [word for word in words if word not in self.rows]
+        start, end = len(self.rows), len(self.rows) + len(unseen)
+        if end > len(self.scores):
+            self.scores = np.concatenate([self.scores, np.zeros((end, len(self.languages)))])
+        for row, word in enumerate(unseen, start):
+            self.rows[word], self.scores[row] = row, self._letters(f" {word} ")
+        return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
 
     def _letters(self, marked: str) -> np.ndarray:
         """Mean score of the n-grams of the greatest size with a known one;
@@ -65,7 +70,7 @@ class LanguageModel:
         for size in range(min(self.longest, len(marked)), 0, -1):
             known = [g for i in range(len(marked) - size + 1) if (g := self.grams[size].get(marked[i:i + size])) is not None]
             if known:
-                return np.mean(known, axis=0) + (self.longest - size + 1) * self.backoff
+                return sum(known) / len(known) + (self.longest - size + 1) * self.backoff
         return np.zeros(len(self.languages))
 
     def predict(self, text: str) -> tuple[str, float]:
@@ -74,10 +79,8 @@ class LanguageModel:
         words = Counter(_WORDS.findall(text.lower()))
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        scores = np.zeros(len(self.languages))
-        for word, n in words.items():
-            scores += n * self.word(word)
-        total = sum(words.values())
+        rows, counts = self._rows_of(words), np.fromiter(words.values(), np.float64, len(words))
+        scores, total = counts @ self.scores[rows], counts.sum()
         odds = np.exp((scores - scores.max()) / total * min(total, 20))
         best = int(np.argmax(odds))
         return self.languages[best], float(odds[best] / odds.sum())
