@@ -119,7 +119,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t or "") for t in texts], columns=["lang", "score"])
 
-    return predict(text)
+    # Spark would run a deterministic function again for every use of its result.
+    return predict.asNondeterministic()(text)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_id", doc_text: str = "text") -> DataFrame:
