@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.operators import social as S
-from driftline.sources.messages import MESSAGE_ID
-from driftline.streaming.traffic_stream import _stored, stream_source, table_glob
+from driftline.sources.messages import MESSAGE_ID, decode_json_fields
+from driftline.streaming.traffic_stream import MESSAGE_SCHEMA, _stored, stream_source, table_glob
 
 WATERMARK_DELAY = f"{S.ALLOWED_DELAY_SECONDS} seconds"
 
@@ -83,13 +83,16 @@ def run_hashtag_stream(spark: SparkSession, messages_path: str, out: str,
 def run_comment_stream(spark: SparkSession, messages_path: str, out: str,
                        source_is_table_file: bool = True, windows: bool = True,
                        previews: bool = True, counts: bool = True) -> dict[str, DataFrame]:
-    """Previews of decodable comments, running counts of all and of liked
-    comments, and comments per one-minute window (each part can be left
-    out)."""
+    """Previews of decodable comments with the malformed messages set aside in
+    ``quarantine``, running counts of all and of liked comments, and comments
+    per one-minute window (each part can be left out)."""
     path = table_glob(messages_path) if source_is_table_file else messages_path
-    comments = S.comment_events(_deduped(stream_source(spark, path)), dedupe=False)
+    messages = _deduped(stream_source(spark, path))
+    comments = S.comment_events(messages, dedupe=False)
     if previews:
         _write_batches(S.comment_preview(comments), "previews", out, "append")
+        malformed = decode_json_fields(messages, S.COMMENT_FIELDS).where(~F.col("value_ok"))
+        _write_batches(malformed.select(*messages.columns), "quarantine", out, "append")
     if counts:
         totals = comments.agg(F.count(F.lit(1)).alias("comments"),
                               F.count_if(F.col("num_likes") > 0).alias("liked"))
@@ -104,6 +107,7 @@ def run_comment_stream(spark: SparkSession, messages_path: str, out: str,
         "previews": _stored(spark, f"{out}/previews",
                             "msg_partition int, msg_offset long, user string, date string, likes double, "
                             "replies double, text string").drop("batch"),
+        "quarantine": _stored(spark, f"{out}/quarantine", MESSAGE_SCHEMA).drop("batch"),
         "counts": _latest(spark, f"{out}/counts", "comments long, liked long", []),
         "comment_windows": _latest(spark, f"{out}/comment_windows",
                                    "window_start timestamp, window_end timestamp, comments long", ["window_start"]),

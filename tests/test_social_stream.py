@@ -30,6 +30,8 @@ def test_comment_stream(spark, data_root, scratch_dir):
     got = run_comment_stream(spark, path, scratch_dir)
     batch = S.comment_events(table(spark, data_dir, "comment_messages"))
     assert_same(got["previews"], S.comment_preview(batch).toPandas())
+    malformed = {tuple(r) for r in batch.where("not value_ok").select("msg_partition", "msg_offset").collect()}
+    assert malformed and {(r.msg_partition, r.msg_offset) for r in got["quarantine"].collect()} == malformed
     row = got["counts"].collect()[0]
     assert (row.comments, row.liked) == (batch.count(), batch.filter(F.col("num_likes") > 0).count())
     assert got["comment_windows"].agg(F.sum("comments")).collect()[0][0] == batch.count()
