@@ -153,7 +153,8 @@ def engagement_window_job(spark: SparkSession, data_dir: str, output_dir: str |
 
 def comment_counter_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the comment topic as a stream, store a preview of every
-    decodable comment and running counts of all and of liked comments
+    decodable comment, set malformed messages aside and keep running counts
+    of all and of liked comments
     (restartable from the checkpoint); returns the stored previews."""
     from driftline.streaming.social_stream import run_comment_stream
     out = output_dir or new_output_dir(spark, "comment_counter")
