@@ -33,6 +33,16 @@ def test_stream_equals_batch_and_restarts_cleanly(spark, data_root, scratch_dir)
     assert _rows(again["hourly"].drop("last_read_time")) == _rows(first["hourly"].drop("last_read_time"))
 
 
+def test_streamed_availability_equals_batch(spark, data_root, scratch_dir):
+    """Needs sensors that report in ten hours of a day, which the smallest tables lack."""
+    data_dir = f"{data_root}/sf0.01"
+    readings = T.traffic_readings(T.decode_sensor_messages(table(spark, data_dir, "sensor_messages")))
+    expected = T.availability_changelog(readings).toPandas()
+    assert len(expected)
+    got = run_traffic_metrics_stream(spark, f"{data_dir}/sensor_messages.parquet", scratch_dir)
+    assert_same(got["availability"], expected)
+
+
 def test_changelog_last_row_equals_final(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     readings = T.traffic_readings(T.decode_sensor_messages(table(spark, data_dir, "sensor_messages")))
