@@ -211,6 +211,63 @@ def _links_in_bands(rows: DataFrame, shares: Broadcast, least: float) -> DataFra
     return rows.groupBy("task").applyInArrow(compare, "a long, b long").where("a <> b")
 
 
+def _further_pivots(wide: DataFrame, near: DataFrame, texts: DataFrame, shares: Broadcast, least: float) -> tuple[DataFrame, DataFrame]:
+    """Settle rows of large bands by comparing more pivots with their whole band.
+
+    Rows that links of any band join to the largest cluster of their band are
+    ``near_pivot``; the others still ask, except those that were a pivot.
+    Each round takes one asking row of each band as pivot, and rounds go on
+    as long as they settle a fifth of the asking rows.  Returns all links and
+    the rows.
+    """
+    rows = wide.select("band", "id", "size", "company")
+    tried = wide.select("band", F.col("pivot").alias("id")).distinct().withColumn("tried", F.lit(True))
+    before = None
+    while True:
+        groups = connected_components(near).withColumnRenamed("node", "id")
+        named = rows.join(groups, "id", "left").withColumn("cluster", F.coalesce("component", "id")).drop("component")
+        largest = (named.groupBy("band", "cluster").agg(F.sum("size").alias("weight"))
+                   .groupBy("band").agg(F.max(F.struct("weight", "cluster")).alias("m")).select("band", F.col("m.cluster").alias("main")))
+        placed = cut_lineage(named.join(largest, "band").join(tried, ["band", "id"], "left")
+                             .withColumn("near_pivot", F.col("cluster") == F.col("main"))
+                             .withColumn("asks", ~F.col("near_pivot") & F.col("tried").isNull()))
+        asking = placed.where("asks").count()
+        if not asking or before is not None and asking > 0.8 * before:
+            return near, placed.select("band", "id", "size", "near_pivot", "asks")
+        before = asking
+        chosen = cut_lineage(placed.where("asks").groupBy("band").agg(F.min(F.struct(-F.col("company"), "id", "cluster")).alias("p"))
+                             .select("band", F.col("p.id").alias("pivot"), F.col("p.cluster").alias("own")))
+        pairs = placed.join(chosen, "band").where("cluster <> own").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+        near = near.union(cut_lineage(_verified(pairs, texts, shares).where(F.col("similarity") >= least).select("a", "b")))
+        tried = tried.union(chosen.select("band", F.col("pivot").alias("id"), F.lit(True).alias("tried")))
+
+
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """Deal rows ``band``, ``id``, ``size``, ``near_pivot``, ``asks`` out to tasks.
+
+    The asking rows of a band and its other rows are cut into blocks of about
+    ``BLOCK_SHINGLES``.  Each block of asking rows meets itself, the later
+    ones and all blocks of other rows, each in a task of its own, so no task
+    grows with the band.  Small bands are one block and share tasks.
+    """
+    sizes = rows.groupBy("band").agg(F.sum(F.when(F.col("asks"), F.col("size"))).alias("asking"), F.sum("size").alias("all"))
+    cut = sizes.where("asking is not null").select(
+        "band", F.ceil(F.col("asking") / BLOCK_SHINGLES).alias("first_blocks"),
+        F.when(F.col("all") > BLOCK_SHINGLES, F.ceil((F.col("all") - F.col("asking")) / BLOCK_SHINGLES)).otherwise(0).alias("more_blocks"))
+    spread = F.xxhash64("id")
+    blocked = cut_lineage(rows.join(cut, "band").withColumn(
+        "block", F.when(F.col("asks") | (F.col("more_blocks") == 0), F.pmod(spread, "first_blocks"))
+        .otherwise(F.col("first_blocks") + F.pmod(spread, F.greatest("more_blocks", F.lit(1))))))
+    answering = (blocked.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.least("block", F.col("first_blocks") - 1))))
+                 .withColumn("part", F.xxhash64("band", "other", "block")).withColumn("asks", F.lit(False)))
+    asking = (blocked.where("asks").withColumn("other", F.explode(F.sequence("block", F.col("first_blocks") + F.col("more_blocks") - 1)))
+              .withColumn("part", F.xxhash64("band", "block", "other")))
+    tasks = (blocked.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    alone = F.col("first_blocks") + F.col("more_blocks") > 1
+    return answering.unionByName(asking).select(
+        "id", "part", F.when(alone, F.col("part")).otherwise(F.pmod("part", F.lit(tasks))).alias("task"), "asks", "near_pivot")
+
+
 def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str = "text",
                           least: float = 0.8) -> DataFrame:
     """``doc_id``, ``group_id`` (smallest document id of the group), ``kept``
@@ -218,10 +275,10 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", doc_text:
 
     Texts with equal shingles are one content; only one document stands for
     each.  Contents that share a band are first compared with the pivot of the
-    band, the one that has most company in all its bands.  Those not similar
-    to it are then compared with everyone in the band, block by block.  So no
-    link is lost, while a band full of near copies never turns into all its
-    pairs.
+    band, the one that has most company in all its bands; large bands get
+    further pivots.  Those not joined to the others by then are compared with
+    everyone in the band, one pair of blocks at a time.  So no link is lost,
+    while a band full of near copies never turns into all its pairs.
 
     Null texts and texts without words are alone in their group, as are rows
     with a null id.  Rows that repeat an id are one document and give one row.
@@ -251,14 +308,13 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", doc_text:
     placed = (placed.join(near.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.lit(True).alias("near")), ["id", "pivot"], "left")
               .withColumn("near_pivot", F.coalesce("near", F.col("id") == F.col("pivot"))))
     unsettled = placed.where("n > 2 and not near_pivot").select("band").distinct()
-    blocks = F.ceil(F.col("band_size") / BLOCK_SHINGLES)
-    unsettled_rows = cut_lineage(placed.join(unsettled, "band").withColumn("blocks", blocks))
-    tasks = (unsettled_rows.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES + 1
-    answering = unsettled_rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("asks", F.lit(False))
-    asking = (unsettled_rows.where("not near_pivot").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .withColumn("asks", F.lit(True)))
-    rows = (answering.unionByName(asking).withColumn("part", F.xxhash64("band", "block"))
-            .select("id", "part", F.pmod("part", F.lit(tasks)).alias("task"), "asks", "near_pivot"))
+    unsettled_rows = cut_lineage(placed.join(unsettled, "band").withColumn("asks", ~F.col("near_pivot")))
+    rows = unsettled_rows.select("band", "id", "size", "near_pivot", "asks")
+    wide = F.col("band_size") > BLOCK_SHINGLES
+    if not unsettled_rows.where(wide).isEmpty():
+        near, settled = _further_pivots(unsettled_rows.where(wide).join(company, "id"), near, candidates, shares, least)
+        rows = unsettled_rows.where(~wide).select(*rows.columns).union(settled)
+    rows = _block_pairs(rows)
     groups = connected_components(near.union(_links_in_bands(rows.join(candidates, "id"), shares, least)))
 
     # Groups of contents, then of all documents with these contents.
