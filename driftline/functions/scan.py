@@ -96,10 +96,15 @@ def keep(df: DataFrame) -> DataFrame:
     return kept
 
 
-def release() -> None:
+def held() -> int:
+    """How many scans hold cached blocks."""
+    return len(_CACHED)
+
+
+def release(but_first: int = 0) -> None:
     """Drop the cached blocks of every scan made so far (call once their
-    results have been written)."""
-    while _CACHED:
+    results have been written), except those of the first ``but_first``."""
+    while len(_CACHED) > but_first:
         _CACHED.pop().unpersist()
 
 

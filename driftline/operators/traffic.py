@@ -117,9 +117,14 @@ def hourly_average(readings: DataFrame) -> DataFrame:
 HOURLY_COLUMNS = ["sensor_id", "hour_key", "intersection_name", "hourly_avg_volume", "total_volume", "record_count"]
 
 
+def _count_readings(name: str, readings: DataFrame, by: tuple[str, ...] = ()) -> Run:
+    """Running number of readings; a row with ``records`` stands for so many."""
+    return Run(name, "sum", "records", by=by) if "records" in readings.columns else Run(name, "count", by=by)
+
+
 def hourly_average_changelog(readings: DataFrame) -> DataFrame:
     """The running hourly row of each reading's sensor and hour, after it."""
-    r = running(readings, ["seq"], [Run("total_volume", "sum", "volume"), Run("record_count", "count")],
+    r = running(readings, ["seq"], [Run("total_volume", "sum", "volume"), _count_readings("record_count", readings)],
                 keys=["sensor_id", "hour_key"])
     return r.select("seq", "sensor_id", "hour_key", "intersection_name",
                     _hourly_mean(F.col("total_volume"), F.col("record_count")).alias("hourly_avg_volume"),
@@ -212,7 +217,7 @@ def recent_average(readings: DataFrame, buckets: int = RECENT_BUCKETS) -> DataFr
     ranked = first.withColumn("_r", F.row_number().over(Window.partitionBy("sensor_id").orderBy("_first")))
     rows = src.join(ranked.select("sensor_id", "hour_key", "_r"), ["sensor_id", "hour_key"])
     rows = running(rows, ["seq"], [Run("_bsum", "sum", "volume", by=("hour_key",)),
-                                   Run("_bcnt", "count", by=("hour_key",)), Run("_m", "max", "_r")],
+                                   _count_readings("_bcnt", readings, by=("hour_key",)), Run("_m", "max", "_r")],
                    keys=["sensor_id"])
     src.unpersist()
     mean = F.col("_bsum") / F.col("_bcnt")

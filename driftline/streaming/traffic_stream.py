@@ -1,15 +1,15 @@
 """The traffic metrics processor as restartable Structured Streaming queries.
 
-Three queries read the raw topic (a Kafka topic, or a folder of message
+Two queries read the raw topic (a Kafka topic, or a folder of message
 files with the same columns) with one checkpoint each:
 
 * **hourly**: a native streaming aggregation per sensor and hour in update
   mode; each micro-batch's changed rows are written to ``batch=<id>``.
-* **per sensor**: ``applyInPandasWithState`` keyed by sensor, emitting the
-  availability changelog and the alerts (volume drop needs the sensor's
-  last three hour buckets; high volume is stateless but emitted here too).
-* **per date**: ``applyInPandasWithState`` keyed by date, emitting a row
-  each time the date's peak is beaten.
+* **changelogs**: the hourly, availability and peak changelogs and the alerts.
+  Each micro-batch goes through the operators of
+  :mod:`driftline.operators.traffic`, whose scans spread a busy sensor or
+  date over many tasks.  What came before enters as one row per sensor and
+  hour, from a stored table of totals.
 
 Every sink writes a micro-batch into its own ``batch=<id>`` folder in
 overwrite mode, so a batch replayed after a failure replaces its earlier
@@ -22,15 +22,11 @@ follow arrival order, which must agree with ``seq`` across micro-batches
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from driftline.functions import scan
 from driftline.operators import traffic as T
 from driftline.sources.messages import MESSAGE_ID
 from driftline.sources.metrics import metric_messages
@@ -38,12 +34,19 @@ from driftline.sources.metrics import metric_messages
 MESSAGE_SCHEMA = ("topic string, msg_partition int, msg_offset long, msg_key string, msg_value string, "
                   "msg_time timestamp")
 
-_SENSOR_OUT = ("kind string, seq long, sensor_id string, date string, availability_percentage double, "
-               "received_windows long, alert_type string, intersection string, volume long, threshold double, "
-               "recent_average double, alert_time timestamp, hour_key string, total_volume long, "
-               "record_count long")
-_DATE_OUT = "seq long, date string, peak_volume long, peak_intersection string"
-_STATE = "blob string"
+_READINGS = ("seq long, sensor_id string, intersection_name string, volume long, hour int, date_key string, "
+             "hour_key string, read_time timestamp, minute int, row long")
+_TOTALS = ("sensor_id string, date_key string, hour int, hour_key string, total_volume long, records long, "
+           "peak_volume long, first_seq long")
+_CHANGELOGS = {
+    "hourly_changelog": "seq long, sensor_id string, hour_key string, intersection_name string, "
+                        "hourly_avg_volume double, total_volume long, record_count long",
+    "availability": "seq long, sensor_id string, date string, availability_percentage double, "
+                    "received_windows long, total_windows long",
+    "alerts": "seq long, alert_type string, sensor_id string, intersection string, volume long, threshold double, "
+              "recent_average double, alert_time timestamp",
+    "peaks": "seq long, date string, peak_volume long, peak_intersection string",
+}
 
 
 def stream_source(spark: SparkSession, path: str, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
@@ -67,85 +70,58 @@ def stream_readings(messages: DataFrame) -> DataFrame:
     return T.traffic_readings(T.decode_sensor_messages(messages.dropDuplicates(MESSAGE_ID), dedupe=False))
 
 
-def _round2(num: int, den: int) -> float:
-    n = num * 100
-    q, r = divmod(abs(n), den)
-    if 2 * r > den or (2 * r == den and q % 2 == 1):
-        q += 1
-    return (q if n >= 0 else -q) / 100.0
-
-
-def _per_sensor(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Hourly and availability changelogs and alerts for one sensor, in
-    ``seq`` order."""
-    sensor = key[0]
-    st = json.loads(state.get[0]) if state.exists else {"hours": {}, "opened": [], "last": []}
-    sums = st.setdefault("sums", {})
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq")
-    out = []
-    blank = (None,) * 3
-    for r in rows.itertuples(index=False):
-        bucket = sums.setdefault(r.hour_key, [0, 0])
-        bucket[0] += int(r.volume)
-        bucket[1] += 1
-        out.append(("hourly", r.seq, sensor, r.date_key, None, None, None, r.intersection_name, None, None, None,
-                    None, r.hour_key, bucket[0], bucket[1]))
-        hours = st["hours"].setdefault(r.date_key, [])
-        if r.hour not in hours:
-            hours.append(int(r.hour))
-        n = len(hours)
-        if n % 10 == 0:
-            out.append(("availability", r.seq, sensor, r.date_key, _round2(n * 100, 96), n, None, None, None, None,
-                        None, None, *blank))
-        if r.volume > T.HIGH_VOLUME_THRESHOLD:
-            out.append(("alert", r.seq, sensor, None, None, None, "HIGH_VOLUME", r.intersection_name, r.volume,
-                        T.HIGH_VOLUME_THRESHOLD, None, r.read_time, *blank))
-        last = st["last"]
-        if r.hour_key not in st["opened"]:
-            st["opened"].append(r.hour_key)
-            last.append([r.hour_key, 0, 0])
-            del last[:-T.RECENT_BUCKETS]
-        for b in last:
-            if b[0] == r.hour_key:
-                b[1] += int(r.volume)
-                b[2] += 1
-        recent = sum(b[1] / b[2] for b in last) / len(last)
-        if recent != 0 and r.volume < T.DROP_RATIO * recent:
-            out.append(("alert", r.seq, sensor, None, None, None, "VOLUME_DROP", r.intersection_name, r.volume,
-                        None, recent, r.read_time, *blank))
-    state.update((json.dumps(st),))
-    cols = ["kind", "seq", "sensor_id", "date", "availability_percentage", "received_windows", "alert_type",
-            "intersection", "volume", "threshold", "recent_average", "alert_time", "hour_key", "total_volume",
-            "record_count"]
-    yield pd.DataFrame(out, columns=cols)
-
-
-def _per_date(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A row each time the date's running peak is strictly beaten."""
-    peak = int(state.get[0]) if state.exists else 0
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq")
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.volume > peak and r.volume > 0:
-            peak = int(r.volume)
-            out.append((r.seq, key[0], peak, r.intersection_name))
-    state.update((str(peak),))
-    yield pd.DataFrame(out, columns=["seq", "date", "peak_volume", "peak_intersection"])
-
-
-def _batch_writer(path: str, partition_by: list[str] = ()):
+def _order(new: bool, seq: str, row: str):
+    """Arrival order: earlier micro-batches first, and no ties where ``seq`` repeats or is null."""
+    return F.struct(F.lit(new).alias("new"), F.col(seq).cast("long").alias("seq"), F.col(row).cast("long").alias("row"))
+
+
+def _earlier_rows(totals: DataFrame) -> DataFrame:
+    """One row per sensor and hour of earlier micro-batches, numbered in the
+    order in which the sensor's hours were opened."""
+    hours = totals.groupBy("sensor_id", "date_key", "hour", "hour_key").agg(
+        F.sum("total_volume").alias("volume"), F.sum("records").alias("records"),
+        F.max("peak_volume").alias("peak_volume"), F.min(F.struct("batch", "first_seq")).alias("opened"))
+    place = F.row_number().over(Window.partitionBy("sensor_id").orderBy("opened"))
+    return hours.withColumn("place", place).withColumn("seq", _order(False, "place", "place")).drop("opened", "place")
+
+
+def _changelog_writer(spark: SparkSession, out: str):
+    """Write the changelogs of a micro-batch and its totals for later ones."""
     def write(df: DataFrame, batch_id: int) -> None:
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(f"{path}/batch={batch_id}")
+        held = scan.held()
+        _batch_writer(f"{out}/readings")(df.withColumn("row", F.monotonically_increasing_id()), batch_id)
+        own = spark.read.schema(_READINGS).parquet(f"{out}/readings/batch={batch_id}")
+        totals = own.groupBy("sensor_id", "date_key", "hour", "hour_key").agg(
+            F.sum("volume").alias("total_volume"), F.count(F.lit(1)).alias("records"),
+            F.max("volume").alias("peak_volume"), F.min("seq").alias("first_seq"))
+        # A batch that is repeated after a failure must not count itself.
+        earlier = _earlier_rows(_stored(spark, f"{out}/totals", _TOTALS).where(F.col("batch") < batch_id))
+        own = own.withColumn("seq", _order(True, "seq", "row")).drop("row")
+        rows = own.withColumns({"records": F.lit(1).cast("long"), "peak_volume": F.col("volume")}) \
+            .unionByName(earlier, allowMissingColumns=True)
+        changes = {
+            "hourly_changelog": T.hourly_average_changelog(rows).drop("date_key"),
+            "availability": T.availability_changelog(rows),
+            "alerts": T.traffic_alerts(own, T.recent_average(rows)),
+            "peaks": T.daily_peak_changelog(rows.withColumn("volume", F.col("peak_volume"))),
+        }
+        for name, changed in changes.items():
+            _batch_writer(f"{out}/{name}")(changed.where("seq.new").withColumn("seq", F.col("seq.seq")), batch_id)
+        _batch_writer(f"{out}/totals")(totals, batch_id)
+        scan.release(held)
     return write
 
 
-def _run(df: DataFrame, name: str, out: str, mode: str) -> None:
+def _batch_writer(path: str):
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    return write
+
+
+def _run(df: DataFrame, name: str, out: str, mode: str, write) -> None:
     q = (df.writeStream.queryName(f"{name}_{abs(hash(out)) % 10**8}").outputMode(mode)
          .option("checkpointLocation", f"{out}/_checkpoints/{name}")
-         .foreachBatch(_batch_writer(f"{out}/{name}"))
+         .foreachBatch(write)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -161,23 +137,17 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def run_traffic_metrics_stream(spark: SparkSession, messages_path: str, out: str,
                                source_is_table_file: bool = True, max_files: int | None = None) -> dict[str, DataFrame]:
-    """Run the three queries until the available input is consumed (a
+    """Run both queries until the available input is consumed (a
     restart continues from the checkpoints) and return the stored outputs:
     final ``hourly`` rows, ``availability`` and ``peaks`` changelogs and
-    ``alerts``.  ``max_files`` bounds the files per micro-batch, and so
-    the rows any one sensor or date hands to its state function at once."""
+    ``alerts``.  ``max_files`` bounds the files per micro-batch."""
     path = table_glob(messages_path) if source_is_table_file else messages_path
     readings = stream_readings(stream_source(spark, path, max_files=max_files))
     hourly = readings.groupBy("sensor_id", "hour_key").agg(
         F.sum("volume").alias("total_volume"), F.count(F.lit(1)).alias("record_count"),
         F.max_by(F.struct("intersection_name", "read_time"), "seq").alias("_last"))
-    _run(hourly, "hourly_updates", out, "update")
-    per_sensor = readings.groupBy("sensor_id").applyInPandasWithState(
-        _per_sensor, _SENSOR_OUT, _STATE, "append", GroupStateTimeout.NoTimeout)
-    _run(per_sensor, "sensor_updates", out, "append")
-    per_date = readings.groupBy("date_key").applyInPandasWithState(
-        _per_date, _DATE_OUT, _STATE, "append", GroupStateTimeout.NoTimeout)
-    _run(per_date, "peak_updates", out, "append")
+    _run(hourly, "hourly_updates", out, "update", _batch_writer(f"{out}/hourly_updates"))
+    _run(readings, "changelogs", out, "append", _changelog_writer(spark, out))
 
     upd = _stored(spark, f"{out}/hourly_updates",
                   "sensor_id string, hour_key string, total_volume long, record_count long, "
@@ -187,20 +157,9 @@ def run_traffic_metrics_stream(spark: SparkSession, messages_path: str, out: str
         "sensor_id", "hour_key", F.col("_last.intersection_name").alias("intersection_name"),
         T.round_ratio_half_even(F.col("total_volume"), F.col("record_count"), 2).alias("hourly_avg_volume"),
         "total_volume", "record_count", F.col("_last.read_time").alias("last_read_time"))
-    sensor = _stored(spark, f"{out}/sensor_updates", _SENSOR_OUT)
-    avail = sensor.filter(F.col("kind") == "availability").select(
-        "seq", "sensor_id", "date", "availability_percentage", "received_windows",
-        F.lit(T.TOTAL_WINDOWS).cast("long").alias("total_windows"))
-    alerts = sensor.filter(F.col("kind") == "alert").select(
-        "seq", "alert_type", "sensor_id", "intersection", "volume", "threshold", "recent_average", "alert_time")
-    peaks = _stored(spark, f"{out}/peak_updates", _DATE_OUT).drop("batch")
-    hourly_cl = sensor.filter(F.col("kind") == "hourly").select(
-        "seq", "sensor_id", "hour_key", F.col("intersection").alias("intersection_name"),
-        T.round_ratio_half_even(F.col("total_volume"), F.col("record_count"), 2).alias("hourly_avg_volume"),
-        "total_volume", "record_count")
+    changes = {name: _stored(spark, f"{out}/{name}", schema).drop("batch") for name, schema in _CHANGELOGS.items()}
     # Every update as a keyed message: metrics tagged by metric_type on one
     # topic, alerts on the alert topic (folder layout of a Kafka sink).
-    metric_messages(hourly_cl, peaks, avail, alerts).write.mode("overwrite").partitionBy("topic") \
-        .parquet(f"{out}/topics")
-    return {"hourly": final, "hourly_changelog": hourly_cl, "availability": avail, "alerts": alerts,
-            "peaks": peaks}
+    metric_messages(changes["hourly_changelog"], changes["peaks"], changes["availability"], changes["alerts"]) \
+        .write.mode("overwrite").partitionBy("topic").parquet(f"{out}/topics")
+    return {"hourly": final} | changes

@@ -102,3 +102,18 @@ def test_state_carries_across_micro_batches(spark, data_root, scratch_dir):
     assert_same(got["availability"], T.availability_changelog(readings).toPandas())
     assert_same(got["peaks"], T.daily_peak_changelog(readings).toPandas())
     assert_same(got["alerts"], T.traffic_alerts(readings).toPandas())
+
+
+def test_one_busy_sensor_is_spread_over_tasks(spark, scratch_dir):
+    """Readings made up for the test: one sensor, one hour, one micro-batch.
+    Every task that writes rows leaves a file of its own."""
+    n = 40_000
+    value = F.format_string('{"atd_device_id": "s", "read_date": "2024-01-01T05:00:00", "intersection_name": "x", "year": 2024, '
+                            '"month": 1, "day": 1, "hour": 5, "volume": %d, "sequence_id": %d}', F.col("id") + 1, F.col("id"))
+    spark.range(n).select(F.lit("t").alias("topic"), F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"),
+                          F.lit("s").alias("msg_key"), value.alias("msg_value"), F.lit("2024-01-01").cast("timestamp").alias("msg_time")) \
+        .coalesce(1).write.parquet(f"{scratch_dir}/incoming")
+    got = run_traffic_metrics_stream(spark, f"{scratch_dir}/incoming", f"{scratch_dir}/out", source_is_table_file=False)
+    for name in ("hourly_changelog", "peaks"):
+        assert got[name].count() == n
+        assert got[name].select(F.input_file_name()).distinct().count() > 1
