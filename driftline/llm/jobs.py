@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.llm import (decontamination, embedding_links, language_id, language_model, near_duplicates, packing,
-                           repeated_bytes, secret_scan, sharding)
+from driftline.llm import (decontamination, embedding_links, importance_resampling, language_id, language_model, near_duplicates,
+                           packing, quality_rules, repeated_bytes, secret_scan, sharding)
+from driftline.llm.hard_negatives import mine_hard_negatives
 from driftline.session import table
 
 
@@ -57,3 +58,20 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without strings of 200 bytes that occur elsewhere."""
     return repeated_bytes.remove_repeated(table(spark, data_dir, "documents"))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """For each hundredth vector its positives and the other labels' vectors that come closest to them."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of all documents, drawn for their likeness to the benchmark items."""
+    drawn = importance_resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document and whether it is worth keeping."""
+    judged = quality_rules.judge_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
