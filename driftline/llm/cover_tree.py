@@ -15,13 +15,14 @@ class CoverTree:
 
     One more component gives all vectors the same norm, so they lie on a
     sphere and the angle between a ball's centre and its farthest vector
-    bounds every inner product inside it.  Vectors alone in their ball stay
-    with the parent, which checks them one by one.
+    bounds every inner product inside it.  The vectors of balls with fewer than
+    ``least`` stay with the parent, which checks them all at once: that is
+    faster than to bound so few.
 
     Inner products are exact as long as those of whole numbers stay below 2**53.
     """
 
-    def __init__(self, vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray, block: int = 64):
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray, block: int = 64, least: int = 16):
         squares = np.einsum("nd,nd->n", vectors, vectors)
         self.norm = max(float(np.sqrt(squares.max(initial=0))), 1.0)
         sphere = np.column_stack([vectors, np.sqrt(squares.max(initial=0) - squares)]) / self.norm
@@ -34,8 +35,8 @@ class CoverTree:
             while len(own) > block and len(parts) == 1 and chord > _FINEST:
                 chord /= 2
                 parts = _cover(sphere, own, chord)
-            inner = [p for p in parts if len(p) > 1] if len(parts) > 1 else []
-            alone.append(np.concatenate([p for p in parts if len(p) == 1] or [own[:0]]) if len(parts) > 1 else own)
+            inner = [p for p in parts if len(p) >= least] if len(parts) > 1 else []
+            alone.append(np.concatenate([own[:0], *(p for p in parts if len(p) < least or len(parts) == 1)]))
             children.append((len(balls), len(balls) + len(inner)))
             balls += inner
             chords += [chord] * len(inner)
