@@ -77,7 +77,8 @@ class LanguageModel:
         """Language and its probability, taken from the mean score per word
         sharpened by the number of words, up to twenty."""
         words = Counter(_WORDS.findall(text.lower()))
-        if not words or not self.languages:
+        # Runs of signs such as fractions count as words, but hold no letter.
+        if not self.languages or not any(c.isalpha() for word in words for c in word):
             return UNDETERMINED, 0.0
         rows, counts = self._rows_of(words), np.fromiter(words.values(), np.float64, len(words))
         scores, total = counts @ self.scores[rows], counts.sum()
@@ -132,7 +133,11 @@ def predict_language(docs: DataFrame, model: LanguageModel, *, doc_id: str = "do
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, *, doc_text: str = "text", language: str = "lang") -> DataFrame:
     """The documents whose language can be told, with the prediction as their
-    ``language`` and all other columns as they are."""
+    ``language`` and all other columns as they are.  A model that has learned
+    no language can tell nothing: all documents stay unchanged.  Null and empty
+    texts go; repeated rows stay."""
+    if not model.languages:
+        return docs
     found = docs.select("*", language_of(F.col(doc_text), model).alias("_predicted")).where(F.col("_predicted.lang") != UNDETERMINED)
     return found.withColumn(language, F.col("_predicted.lang")).drop("_predicted")
 

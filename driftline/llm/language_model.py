@@ -13,6 +13,7 @@ the totals come back in the same order, so no key travels twice.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from driftline.llm.word_hashes import mix, shingles, word_hashes
 
 BACKOFF = 0.4
 #: Characters of text in a chunk; a task holds about 30 bytes for each.
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 6_000_000
 
 
 def ngrams(text: str, order: int) -> list[np.ndarray]:
@@ -58,16 +59,28 @@ def from_bytes(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
-def others_counts(grams: np.ndarray, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """How often each n-gram of a document occurs elsewhere, given the totals of sorted keys."""
-    distinct, index, own = np.unique(grams, return_inverse=True, return_counts=True)
-    return (totals[np.searchsorted(keys, distinct)] - own)[index]
+def counts_elsewhere(docs: list[list[np.ndarray]], index: np.ndarray, totals: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """For each document how often its n-grams occur in others; ``index`` has
+    the place in ``totals`` of every n-gram of all documents in turn."""
+    start = 0
+    for doc in docs:
+        counts = []
+        for grams in doc:
+            own = index[start:start + len(grams)]
+            _, at, inside = np.unique(own, return_inverse=True, return_counts=True)
+            counts.append(totals[own] - inside[at])
+            start += len(grams)
+        yield counts
 
 
 def _one_text_each(texts: DataFrame) -> DataFrame:
-    """Of rows that repeat an id only the first text in sorting order."""
-    repeated = texts.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
-    return texts.groupBy("doc_id").agg(F.min("text").alias("text")) if repeated.take(1) else texts
+    """Of rows that repeat an id only the first text in sorting order; rows
+    without an id all stay."""
+    repeated = texts.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    if not repeated.take(1):
+        return texts
+    named = texts.where("doc_id is not null").groupBy("doc_id").agg(F.min("text").alias("text"))
+    return named.union(texts.where("doc_id is null"))
 
 
 def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str = "text", order: int = 3,
@@ -78,7 +91,8 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str =
     A document's own n-grams do not count for it; exact copies elsewhere do.
     Null texts and texts without words have no words, a sum of 0 and no mean.
     Rows that repeat an id are one document, of which the first text in
-    sorting order counts; other columns are ignored.
+    sorting order counts; each row without an id is a document of its own.
+    Other columns are ignored.
 
     There are as many partitions of the count tables as chunks, so both keep
     their size when the corpus grows.  An n-gram reaches its partition at most
@@ -87,7 +101,8 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str =
     texts = _one_text_each(docs.select(F.col(doc_id).alias("doc_id"), F.col(doc_text).alias("text")))
     kind = dict(texts.dtypes)["doc_id"]
     chunks = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // chunk_chars + 1
-    dealt = texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"))
+    dealt_by = F.coalesce(F.col("doc_id").cast("string"), "text")
+    dealt = texts.select("doc_id", "text", F.pmod(F.xxhash64(dealt_by), F.lit(chunks)).alias("chunk"))
     starts = np.array([k * 2 ** 64 // chunks for k in range(chunks)], np.uint64)
 
     def count(docs: pa.Table) -> pa.Table:
@@ -109,11 +124,11 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str =
 
     def score(docs: pa.Table, tables: pa.Table) -> pa.Table:
         grams = [ngrams(t.as_py() or "", order) for t in docs.column("text")]
-        keys = np.unique(np.concatenate([g for doc in grams for g in doc]))
+        keys, index = np.unique(np.concatenate([g for doc in grams for g in doc]), return_inverse=True)
         totals = np.zeros(0, np.int64)
         if len(keys):
             totals = np.concatenate([from_bytes(b.as_py()) for b in tables.sort_by("part").column("totals")]).astype(np.int64)
-        scores = [backoff_score([others_counts(g, keys, totals) for g in doc]) for doc in grams]
+        scores = [backoff_score(counts) for counts in counts_elsewhere(grams, index, totals)]
         return pa.table({"doc_id": docs.column("doc_id"), "n_words": pa.array([len(doc[0]) for doc in grams], pa.int64()),
                          "log_score": pa.array(scores, pa.float64())})
 
