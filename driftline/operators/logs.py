@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.numeric import as_double
 from driftline.functions.scan import Run, running
 from driftline.functions.text import CLOCK_PATTERN, is_decimal, tokens
 
@@ -67,7 +68,8 @@ def cpu_memory_samples(lines: DataFrame) -> DataFrame:
 def disk_samples(lines: DataFrame) -> DataFrame:
     """Device lines (``sd``, ``vd``, ``nvme``) with read and write kB/s
     found under ``rkB/s`` and ``wkB/s`` of the latest ``Device`` header, and
-    utilisation from the last token; no header above gives nulls."""
+    utilisation from the last token.  Without a header above, read and write
+    are null; a token that is no number is null for that value alone."""
     t = _tool(lines, "iostat").withColumn("_t", tokens(F.col("line")))
     t = t.withColumns({
         "_dev": F.coalesce(F.get("_t", 0).rlike(DISK_PREFIX), F.lit(False)),
@@ -78,9 +80,9 @@ def disk_samples(lines: DataFrame) -> DataFrame:
 
     def under(name: str) -> F.Column:
         pos = F.array_position("_ht", name)
-        return F.when(pos > 0, F.get("_t", (pos - 1).cast("int")).try_cast("double"))
+        return F.when(pos > 0, as_double(F.get("_t", (pos - 1).cast("int"))))
 
-    util = F.when(F.col("_header").isNotNull(), F.try_element_at("_t", F.lit(-1)).try_cast("double"))
+    util = as_double(F.try_element_at("_t", F.lit(-1)))
     return dev.select("run", "sample_no", F.get("_t", 0).alias("device"), under("rkB/s").alias("read_kbs"),
                       under("wkB/s").alias("write_kbs"), util.alias("util"))
 

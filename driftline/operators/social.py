@@ -69,13 +69,19 @@ def tweet_events(msgs: DataFrame, dedupe: bool = True, on_error: str = "fallback
     return out.filter(F.col("event_time").isNotNull()) if on_error == "drop" else out
 
 
+def malformed_messages(msgs: DataFrame, fields: list[str]) -> DataFrame:
+    """Distinct messages that are not JSON objects, with the raw value kept."""
+    bad = decode_json_fields(distinct_messages(msgs), fields).where(~F.col("value_ok"))
+    return bad.select("topic", "msg_partition", "msg_offset", "msg_key", "msg_time", F.col("msg_value").alias("raw_value"))
+
+
 def with_matches(events: DataFrame) -> DataFrame:
     return events.withColumn("matches", F.exists("tags", is_target))
 
 
-def _window_end(ts: F.Column, seconds: int) -> F.Column:
+def window_end(ts: F.Column, seconds: int | F.Column) -> F.Column:
     """End of the epoch-aligned tumbling window holding ``ts``."""
-    size = seconds * 1_000_000
+    size = (F.lit(seconds) if isinstance(seconds, int) else seconds).cast("long") * 1_000_000
     return F.timestamp_micros((F.floor(F.unix_micros(ts) / size) + 1) * size)
 
 
@@ -84,7 +90,7 @@ def with_lateness(events: DataFrame, windows: dict[str, int], delay_seconds: int
     after the watermark has closed its window."""
     r = running(events, ARRIVAL_ORDER, [Run("_watermark_base", "max", "event_time", exclusive=True)])
     mark = F.col("_watermark_base") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-    flags = {name: F.coalesce(_window_end(F.col("event_time"), w) <= mark, F.lit(False))
+    flags = {name: F.coalesce(window_end(F.col("event_time"), w) <= mark, F.lit(False))
              for name, w in windows.items()}
     return r.withColumns(flags).drop("_watermark_base")
 

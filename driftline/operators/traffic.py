@@ -70,7 +70,7 @@ def quarantined(decoded: DataFrame) -> DataFrame:
         "kafka_topic", "kafka_partition", "kafka_offset", "key", "msg_time", F.col("msg_value").alias("raw_value"))
 
 
-def traffic_readings(decoded: DataFrame, fallback_time=None) -> DataFrame:
+def traffic_readings(decoded: DataFrame, fallback_time=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid readings with sensor, date and hour keys.
 
     A reading needs a decodable value, a non-empty sensor id and an
@@ -78,7 +78,8 @@ def traffic_readings(decoded: DataFrame, fallback_time=None) -> DataFrame:
     ``Z``; no zone means UTC).  Keys come from the ``year``/``month``/
     ``day``/``hour`` fields (absent as 0), not from ``read_date``.  With a
     ``fallback_time`` a reading whose ``read_date`` does not parse takes
-    that time instead of being set aside (never the wall clock).
+    that time instead of being set aside (never the wall clock).  ``keep``
+    names further columns to pass on.
     """
     read_time = iso_timestamp(F.col("read_date"), allow_space=True, allow_offset=False)
     if fallback_time is not None:
@@ -91,7 +92,7 @@ def traffic_readings(decoded: DataFrame, fallback_time=None) -> DataFrame:
                     "intersection_name", F.coalesce(F.col("volume"), F.lit(0)).alias("volume"),
                     h.cast("int").alias("hour"), date_key.alias("date_key"),
                     F.format_string("%s-%02d", date_key, h).alias("hour_key"), "read_time",
-                    F.coalesce(F.col("minute"), F.lit(0)).cast("int").alias("minute")))
+                    F.coalesce(F.col("minute"), F.lit(0)).cast("int").alias("minute"), *keep))
 
 
 READING_COLUMNS = ["seq", "sensor_id", "intersection_name", "volume", "hour", "date_key", "hour_key", "read_time"]

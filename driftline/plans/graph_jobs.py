@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.operators import graph as G
+from driftline.operators.recommendations import friend_recommendations
 from driftline.session import new_output_dir, table
 from driftline.sources.sinks import write_parquet
 
@@ -92,3 +93,10 @@ def shortest_viewing_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shortest path between two members over viewing and acting links, with node names."""
     path = G.shortest_path(_raw_edges(spark, data_dir), PATH_FROM, PATH_TO, VIEWING_TYPES)
     return G.describe_path(path, _nodes(spark, data_dir))
+
+
+def movie_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each member, the five movies not yet watched that most friends have."""
+    titles = table(spark, data_dir, "movies").select("movie_id", "title")
+    found = friend_recommendations(table(spark, data_dir, "graph_rels"))
+    return found.join(titles, "movie_id", "left").select("member_id", "rank", "movie_id", "title", "friends_watched", "friends_rating")

@@ -48,7 +48,7 @@ disk AS (
   SELECT run, sn AS sample_no, tk[1] AS device,
          TRY_CAST(tk[list_position(regexp_extract_all(hdr, '\S+'), 'rkB/s')] AS DOUBLE) AS read_kbs,
          TRY_CAST(tk[list_position(regexp_extract_all(hdr, '\S+'), 'wkB/s')] AS DOUBLE) AS write_kbs,
-         CASE WHEN hdr IS NOT NULL THEN TRY_CAST(tk[-1] AS DOUBLE) END AS util
+         TRY_CAST(tk[-1] AS DOUBLE) AS util
   FROM isq WHERE dev)"""
 
 NETWORK_SAMPLES = "WITH " + _NET + " SELECT * FROM net"

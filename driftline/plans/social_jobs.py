@@ -10,6 +10,7 @@ from driftline.operators import posts as P
 from driftline.operators import social as S
 from driftline.session import new_output_dir, table
 from driftline.sources.sinks import write_parquet
+from driftline.streaming.batches import deliver, table_glob
 
 _LATE = {"late_5s": 5, "late_10s": 10}
 
@@ -25,8 +26,11 @@ def _late_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.with_lateness(slim, _LATE)
 
 
-def tweet_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded tweets: event time, lower-cased tags and whether a target tag occurs."""
+def tweet_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decoded tweets: event time, lower-cased tags and whether a target tag
+    occurs; messages that are not JSON objects are written, raw, to a quarantine folder."""
+    out = output_dir or new_output_dir(spark, "tweet_events")
+    write_parquet(S.malformed_messages(table(spark, data_dir, "tweet_messages"), S.TWEET_FIELDS), f"{out}/quarantine")
     return _tweets(spark, data_dir).select(
         "msg_partition", "msg_offset", "msg_time", "value_ok", "tweet_id", "user_posted", "event_time", "tags",
         "matches")
@@ -58,27 +62,66 @@ def tweet_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.withColumn("tweets_per_second", F.col("matching_tweets") / 10.0)
 
 
-def _hashtag_windows(late: DataFrame) -> DataFrame:
-    tags = late.filter(~F.col("late_5s")).select("event_time", F.explode("tags").alias("hashtag")) \
-        .filter(S.is_target(F.col("hashtag")))
-    return S.window_counts(tags, 5, F.lit(True), "tag_count", keys=["hashtag"])
+def _windows(spark: SparkSession, data_dir: str, name: str, out: str) -> DataFrame:
+    """All windowed counts of a topic, read as one stream."""
+    from driftline.streaming import social_windows as W
+    decode, measures = {"tweet_messages": (S.tweet_events, W.tweet_measures()), "comment_messages": (S.comment_events, W.comment_measures())}[name]
+    return W.run_window_stream(spark, table_glob(f"{data_dir.rstrip('/')}/{name}.parquet"), f"{out}/stream",
+                               lambda messages: decode(messages, dedupe=False), list(measures.values()))
+
+
+def _one_measure(windows: DataFrame, measure: str, messages: str, label: str | None = None) -> DataFrame:
+    columns = [F.col("label").alias(label)] if label else []
+    return windows.where(F.col("measure") == measure).select("window_start", "window_end", *columns, F.col("messages").alias(messages))
 
 
 def hashtag_window_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Target tags per 5-second window without late tweets (exact lateness
-    over arrival order); matching tweets per 5 seconds and the 10-second
-    rate are written beside it, and the same windows also run as a
-    checkpointed stream under Spark's watermark (``stream/``)."""
-    from driftline.streaming.social_stream import run_hashtag_stream
+    """Target tags per 5-second window without late tweets, counted by a
+    restartable stream; matching tweets per 5 seconds and the 10-second rate
+    come from the same stream and are written beside it."""
     out = output_dir or new_output_dir(spark, "hashtag_windows")
-    run_hashtag_stream(spark, f"{data_dir.rstrip('/')}/tweet_messages.parquet", f"{out}/stream",
-                       previews=False, counts=False)
-    late = write_parquet(_late_tweets(spark, data_dir), f"{out}/tweet_lateness")
-    write_parquet(S.window_counts(late, 5, F.col("matches") & ~F.col("late_5s"), "matching_tweets"),
-                  f"{out}/matching_tweet_windows")
-    write_parquet(S.window_counts(late, 10, F.col("matches") & ~F.col("late_10s"), "matching_tweets")
+    windows = _windows(spark, data_dir, "tweet_messages", out)
+    write_parquet(_one_measure(windows, "matching_tweets", "matching_tweets"), f"{out}/matching_tweet_windows")
+    write_parquet(_one_measure(windows, "tweet_rate", "matching_tweets")
                   .withColumn("tweets_per_second", F.col("matching_tweets") / 10.0), f"{out}/tweet_rate")
-    return write_parquet(_hashtag_windows(late), f"{out}/hashtag_windows")
+    return write_parquet(_one_measure(windows, "hashtags", "tag_count", "hashtag"), f"{out}/hashtag_windows")
+
+
+def _hour(column: str) -> F.Column:
+    return F.floor(F.unix_micros(column) / 3_600_000_000)
+
+
+def hashtag_stream_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Target tags per 5-second window while the topic arrives hour by hour
+    and the watermark moves only between these deliveries."""
+    from driftline.streaming import social_windows as W
+    out = output_dir or new_output_dir(spark, "hashtag_stream")
+    windows = []
+    deliver(table(spark, data_dir, "tweet_messages"), _hour("msg_time"), f"{out}/incoming", lambda: windows.append(W.run_window_stream(
+        spark, f"{out}/incoming/*", f"{out}/stream", lambda m: S.tweet_events(m, dedupe=False), [W.tweet_measures()["hashtags"]], each_message=False)))
+    return _one_measure(windows[-1], "hashtags", "tag_count", "hashtag")
+
+
+def social_stream_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Matching tweets and their rate, comments, liked comments and engagement
+    tiers per event-time window, while both topics arrive hour by hour as
+    restartable streams of their own."""
+    from driftline.streaming import social_windows as W
+    out = output_dir or new_output_dir(spark, "social_stream")
+    tweets, comments = W.tweet_measures(), W.comment_measures()
+    topics = {"tweet_messages": (S.tweet_events, [tweets["matching_tweets"], tweets["tweet_rate"]]),
+              "comment_messages": (S.comment_events, list(comments.values()))}
+    results = {}
+    for name, (decode, measures) in topics.items():
+        folder = f"{out}/{name}"
+
+        def consume() -> None:
+            results[name] = W.run_window_stream(spark, f"{folder}/incoming/*", f"{folder}/stream", lambda m: decode(m, dedupe=False),
+                                                measures, each_message=False)
+        deliver(table(spark, data_dir, name), _hour("msg_time"), f"{folder}/incoming", consume)
+    windows = results["tweet_messages"].union(results["comment_messages"])
+    seconds = F.unix_seconds("window_end") - F.unix_seconds("window_start")
+    return windows.select("measure", "window_start", "window_end", "label", "messages", (F.col("messages") / seconds).alias("per_second"))
 
 
 def hashtag_counter_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,8 +144,12 @@ def _late_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.with_lateness(slim, {"late_30s": 30, "late_60s": 60})
 
 
-def comment_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded comments: event time, likes and replies as numbers, engagement tier."""
+def comment_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decoded comments: event time, likes and replies as numbers, engagement
+    tier; messages that are not JSON objects count too and are also written,
+    raw, to a quarantine folder."""
+    out = output_dir or new_output_dir(spark, "comment_events")
+    write_parquet(S.malformed_messages(table(spark, data_dir, "comment_messages"), S.COMMENT_FIELDS), f"{out}/quarantine")
     return _comments(spark, data_dir).select(
         "msg_partition", "msg_offset", "msg_time", "value_ok", "post_id", "event_time", "num_likes", "num_replies",
         "tier")
@@ -125,30 +172,25 @@ def popular_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_window_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Comments per minute without late ones (exact lateness over arrival
-    order); liked comments per 30 seconds and the running total are written
-    beside it, and the per-minute windows and running counts also run as a
-    checkpointed stream under Spark's watermark (``stream/``)."""
-    from driftline.streaming.social_stream import run_comment_stream
+    """Comments per minute without late ones, counted by a restartable stream.
+    Liked comments per 30 seconds come from the same stream and are written
+    beside it; the stream's ``clock`` has the running total."""
     out = output_dir or new_output_dir(spark, "comment_windows")
-    run_comment_stream(spark, f"{data_dir.rstrip('/')}/comment_messages.parquet", f"{out}/stream",
-                       previews=False, counts=False)
-    late = write_parquet(_late_comments(spark, data_dir), f"{out}/comment_lateness")
-    write_parquet(S.window_counts(late, 30, (F.col("num_likes") > 0) & ~F.col("late_30s"), "liked_comments"),
-                  f"{out}/popular_comments")
-    write_parquet(late.agg(F.count(F.lit(1)).alias("comments")), f"{out}/total_comments")
-    return write_parquet(S.window_counts(late, 60, ~F.col("late_60s"), "comments"), f"{out}/comments_per_minute")
+    windows = _windows(spark, data_dir, "comment_messages", out)
+    write_parquet(_one_measure(windows, "liked_comments", "liked_comments"), f"{out}/popular_comments")
+    write_parquet(S.running_count(_comments(spark, data_dir), "comments"), f"{out}/total_comments")
+    return write_parquet(_one_measure(windows, "comments", "comments"), f"{out}/comments_per_minute")
 
 
 def engagement_window_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Comments per engagement tier per 30-second window without late ones;
-    previews and the running total are written beside it."""
+    """Comments per engagement tier per 30-second window without late ones,
+    counted by a restartable stream; previews and the running total after each
+    comment are written beside it."""
     out = output_dir or new_output_dir(spark, "engagement_windows")
-    late = write_parquet(_late_comments(spark, data_dir), f"{out}/comment_lateness")
+    windows = _windows(spark, data_dir, "comment_messages", out)
     write_parquet(S.comment_preview(_comments(spark, data_dir)), f"{out}/previews")
-    write_parquet(late.agg(F.count(F.lit(1)).alias("comments")), f"{out}/total_comments")
-    return write_parquet(S.window_counts(late, 30, ~F.col("late_30s"), "comments", keys=["tier"]),
-                         f"{out}/engagement_windows")
+    write_parquet(S.running_count(_comments(spark, data_dir), "comments"), f"{out}/total_comments")
+    return write_parquet(_one_measure(windows, "engagement", "comments", "tier"), f"{out}/engagement_windows")
 
 
 def comment_counter_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,9 +10,16 @@ from driftline.functions.scan import keep
 from driftline.operators import report as R
 from driftline.operators import sensor_export as X
 from driftline.operators import traffic as T
+from driftline.operators.delivery import delivery_audit, missing_ranges, undecodable_messages
+from driftline.operators.forecast import VolumeModel
+from driftline.operators.sensor_gaps import sensor_outages as silent_windows
 from driftline.session import new_output_dir, table
-from driftline.sources.metrics import metric_messages
+from driftline.sources.metrics import metric_messages, read_alerts
 from driftline.sources.sinks import write_csv, write_json_lines, write_parquet
+from driftline.streaming.batches import deliver
+from driftline.streaming.traffic_archive import run_traffic_archive_stream
+from driftline.streaming.traffic_hours import run_hour_close_stream
+from driftline.streaming.traffic_stream import run_traffic_metrics_stream
 
 RETAIN_AS_OF = "2025-03-31T00:00:00Z"
 
@@ -107,12 +114,57 @@ def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_stream_metrics_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The metrics processor over the raw topic, run as a restartable
     Structured Streaming query; returns the final hourly rows as stored."""
-    from driftline.streaming.traffic_stream import run_traffic_metrics_stream
     out = output_dir or new_output_dir(spark, "traffic_stream_metrics")
     stored = run_traffic_metrics_stream(spark, f"{data_dir.rstrip('/')}/sensor_messages.parquet", out)
     return stored["hourly"].select(*T.HOURLY_COLUMNS)
 
 
+def _sent() -> F.Column:
+    """The number a sensor message was sent with, also where the JSON around it is broken."""
+    return F.regexp_extract("msg_value", r'"sequence_id"\s*:\s*"?(\d+)', 1).try_cast("long")
+
+
+def _deliver_sensor_messages(spark: SparkSession, data_dir: str, order: F.Column, deliveries: int, folder: str, consume) -> None:
+    """Replay the raw topic in deliveries of similar size, in ascending ``order``."""
+    messages = table(spark, data_dir, "sensor_messages")
+    cuts = messages.agg(F.percentile_approx(order, [k / deliveries for k in range(1, deliveries)])).first()[0] or []
+    part = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
+    deliver(messages, part, folder, consume)
+
+
+def traffic_alert_stream_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
+    """Turn the raw topic, arriving in several deliveries, into an alert topic
+    keyed by sensor; a restart neither loses nor repeats an alert.  Returns the
+    published messages, decoded."""
+    out = output_dir or new_output_dir(spark, "traffic_alert_stream")
+    stored = []
+    _deliver_sensor_messages(spark, data_dir, _sent(), deliveries, f"{out}/incoming", lambda: stored.append(
+        run_traffic_metrics_stream(spark, f"{out}/incoming/*", f"{out}/stream", source_is_table_file=False, alerts_only=True)))
+    return read_alerts(stored[-1]["topics"])
+
+
+def traffic_archive_stream_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
+    """Append each decoded reading to a CSV archive once while the topic
+    arrives in several deliveries; returns the totals so far after every 20th
+    message and after the last."""
+    out = output_dir or new_output_dir(spark, "traffic_archive_stream")
+    reports = []
+    _deliver_sensor_messages(spark, data_dir, _sent(), deliveries, f"{out}/incoming", lambda: reports.append(
+        run_traffic_archive_stream(spark, f"{out}/incoming/*", f"{out}/stream")))
+    return reports[-1]
+
+
+def traffic_hour_close_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
+    """Total each sensor's hours while the topic arrives in several deliveries;
+    an hour is published once, two days after its end, and readings that come
+    later are set aside."""
+    out = output_dir or new_output_dir(spark, "traffic_hour_close")
+    hours = []
+    _deliver_sensor_messages(spark, data_dir, F.unix_micros("msg_time"), deliveries, f"{out}/incoming", lambda: hours.append(
+        run_hour_close_stream(spark, f"{out}/incoming/*", f"{out}/stream")))
+    return hours[-1]
+
+
 def traffic_metrics_store_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every metric and alert update as tagged messages, consume
     them as a stream that routes each micro-batch into four date-partitioned
@@ -271,3 +323,33 @@ def traffic_download_clean_job(spark: SparkSession, data_dir: str, output_dir: s
     write_json_lines(records, f"{out}/records_jsonl")
     write_parquet(X.ingest_summary(records), f"{out}/ingest_summary")
     return records
+
+
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken run of quarter-hours in which a sensor sent nothing,
+    which availability percentages hide."""
+    return silent_windows(_readings(spark, data_dir))
+
+
+def volume_forecast_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, split: str = "2025-03-25") -> DataFrame:
+    """Learn hourly volumes from the days before ``split``, store the model,
+    and hold its predictions for later hours against what came."""
+    out = output_dir or new_output_dir(spark, "volume_forecast")
+    hourly = write_parquet(_hourly(spark, data_dir).select("sensor_id", "hour_key", "hourly_avg_volume"), f"{out}/hourly")
+    VolumeModel.fit(hourly.where(F.col("hour_key") < split)).save(f"{out}/model")
+    later = hourly.where(F.col("hour_key") >= split).withColumnRenamed("hourly_avg_volume", "actual_volume")
+    return VolumeModel.load(spark, f"{out}/model").predict(later)
+
+
+def topic_delivery_audit_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What the sensor, tweet and comment topics lost, repeated or garbled, per
+    partition.  Ranges of missing offsets and the undecodable messages, raw
+    value kept, are written beside it."""
+    out = output_dir or new_output_dir(spark, "topic_delivery_audit")
+    audits = []
+    for name in ("sensor_messages", "tweet_messages", "comment_messages"):
+        messages = table(spark, data_dir, name)
+        write_parquet(missing_ranges(messages), f"{out}/missing_offsets/{name}")
+        bad = write_parquet(undecodable_messages(messages), f"{out}/quarantine/{name}")
+        audits.append(delivery_audit(messages, bad).select(F.lit(name).alias("table_name"), "*"))
+    return audits[0].union(audits[1]).union(audits[2])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MESSAGE_ID = ["topic", "msg_partition", "msg_offset"]
+_END = "_end_of_message"
 # What the parser makes of the bare literals for numbers that are not finite.
 _QUOTED_LITERALS = ['"NaN"', '"Infinity"', '"-Infinity"']
 
@@ -29,13 +30,14 @@ def decode_json_fields(msgs: DataFrame, fields: list[str], value_col: str = "msg
     """Add ``value_ok`` and one text column per field of the JSON object in
     ``value_col``.  The non-standard literal ``NaN`` is accepted.  Nested
     values arrive as their JSON text."""
-    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
-    # As the only element of an array, text after the object or a second
-    # object shows; a parser of single objects would stop reading before it.
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in [*fields, _END]]))
+    # In an array that ends with a mark, anything after the object shows: it
+    # adds elements or ends the array before the mark.  A parser of single
+    # objects would stop reading before it.
     value = F.col(value_col)
-    alone = F.when(value.rlike(r"(?s)^\s*\{.*\}\s*$"), F.concat(F.lit("["), value, F.lit("]")))
+    alone = F.when(value.rlike(r"(?s)^\s*\{.*\}\s*$"), F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"end"}}]')))
     parsed = F.from_json(alone, schema, {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"})
-    out = msgs.withColumn(into, F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))))
+    out = msgs.withColumn(into, F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(1))[_END].isNotNull(), F.get(parsed, F.lit(0))))
     out = out.withColumn("value_ok", F.col(into).isNotNull())
 
     def field(name: str) -> Column:

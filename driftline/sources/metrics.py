@@ -63,12 +63,24 @@ def metric_messages(hourly_cl: DataFrame, peak_cl: DataFrame, avail_cl: DataFram
         F.lit(METRICS_TOPIC).alias("topic"), F.col("sensor_id").alias("key"),
         _json(avail_cl, "sensor_availability", ["sensor_id", "date", "availability_percentage", "received_windows",
                                                 "total_windows"]).alias("value"), "seq")
-    alert = alerts.select(
+    return hourly.unionByName(peak).unionByName(avail).unionByName(alert_messages(alerts))
+
+
+def alert_messages(alerts: DataFrame) -> DataFrame:
+    """Alerts as messages keyed by sensor."""
+    return alerts.select(
         F.lit(ALERTS_TOPIC).alias("topic"), F.col("sensor_id").alias("key"),
         _json(alerts, None, [F.col("alert_type").alias("type"), "sensor_id", "intersection", "volume", "threshold",
                              "recent_average", F.date_format("alert_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
                              .alias("timestamp")]).alias("value"), "seq")
-    return hourly.unionByName(peak).unionByName(avail).unionByName(alert)
+
+
+def read_alerts(msgs: DataFrame) -> DataFrame:
+    """The alerts on the alert topic, each with the key of its message."""
+    schema = "type string, sensor_id string, intersection string, volume long, threshold double, recent_average double, timestamp timestamp"
+    return msgs.where(F.col("topic") == ALERTS_TOPIC).withColumn("v", F.from_json("value", schema)).select(
+        F.col("key").alias("message_key"), "seq", F.col("v.type").alias("alert_type"), "v.sensor_id", "v.intersection", "v.volume",
+        "v.threshold", "v.recent_average", F.col("v.timestamp").alias("alert_time"))
 
 
 def route_metrics(msgs: DataFrame) -> dict[str, DataFrame]:

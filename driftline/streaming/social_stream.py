@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from driftline.operators import social as S
 from driftline.sources.messages import MESSAGE_ID, decode_json_fields
-from driftline.streaming.traffic_stream import MESSAGE_SCHEMA, _stored, stream_source, table_glob
+from driftline.streaming.batches import MESSAGE_SCHEMA, BatchTables, stream_source, table_glob
 
 WATERMARK_DELAY = f"{S.ALLOWED_DELAY_SECONDS} seconds"
 
@@ -44,7 +44,7 @@ def _write_batches(df: DataFrame, name: str, out: str, mode: str) -> None:
 
 def _latest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
     """The newest stored version of each key (update-mode outputs)."""
-    rows = _stored(spark, path, schema)
+    rows = BatchTables(spark, path.rsplit("/", 1)[0]).all(path.rsplit("/", 1)[1], schema)
     if not keys:
         last = rows.agg(F.max("batch").alias("_b"))
         return rows.join(last, rows.batch == last._b).drop("_b", "batch")
@@ -70,7 +70,7 @@ def run_hashtag_stream(spark: SparkSession, messages_path: str, out: str,
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hashtag", "tag_count")
         _write_batches(per_window, "hashtag_windows", out, "update")
     return {
-        "previews": _stored(spark, f"{out}/previews",
+        "previews": BatchTables(spark, out).all("previews",
                             "msg_partition int, msg_offset long, user string, date string, tags array<string>, "
                             "text string").drop("batch"),
         "matching_count": _latest(spark, f"{out}/matching_count", "matching_tweets long", []),
@@ -104,10 +104,10 @@ def run_comment_stream(spark: SparkSession, messages_path: str, out: str,
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "comments")
         _write_batches(per_minute, "comment_windows", out, "update")
     return {
-        "previews": _stored(spark, f"{out}/previews",
+        "previews": BatchTables(spark, out).all("previews",
                             "msg_partition int, msg_offset long, user string, date string, likes double, "
                             "replies double, text string").drop("batch"),
-        "quarantine": _stored(spark, f"{out}/quarantine", MESSAGE_SCHEMA).drop("batch"),
+        "quarantine": BatchTables(spark, out).all("quarantine", MESSAGE_SCHEMA).drop("batch"),
         "counts": _latest(spark, f"{out}/counts", "comments long, liked long", []),
         "comment_windows": _latest(spark, f"{out}/comment_windows",
                                    "window_start timestamp, window_end timestamp, comments long", ["window_start"]),
