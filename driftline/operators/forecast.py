@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LEVELS = {"hour_of_day": ["hour_of_day"], "sensor": ["sensor_id"], "sensor_hour": ["sensor_id", "hour_of_day"],
+# Every level knows the hour, which matters more than the sensor.
+_LEVELS = {"hour_of_day": ["hour_of_day"], "sensor_hour": ["sensor_id", "hour_of_day"],
            "sensor_weekday_hour": ["sensor_id", "weekend", "hour_of_day"]}
 
 
@@ -18,12 +19,12 @@ def _with_calendar(hourly: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class VolumeModel:
-    """Mean volumes at several levels of detail, from all sensors at an hour
+    """Median volumes at several levels of detail, from all sensors at an hour
     of the day down to one sensor at that hour on weekends or other days.
 
-    A prediction starts from the overall mean.  Each level moves it towards its
-    own mean, the more so the more hours that rests on: ``caution`` hours count as
-    much as what was known before.  Unknown sensors and hours thus get the
+    A prediction starts from the median at that hour of the day.  Each finer level
+    moves it towards its own median, the more so the more hours that rests on:
+    ``caution`` hours count as much as what was known before.  Unknown sensors and hours thus get the
     prediction of the levels that know them.
     """
 
@@ -48,7 +49,7 @@ class VolumeModel:
     @staticmethod
     def _levels(hourly: DataFrame) -> dict[str, DataFrame]:
         known = _with_calendar(hourly)
-        sums = [F.sum("hourly_avg_volume").alias("total"), F.count("hourly_avg_volume").alias("hours")]
+        sums = [F.median("hourly_avg_volume").alias("usual"), F.count("hourly_avg_volume").alias("hours")]
         return {"all": known.agg(*sums)} | {name: known.groupBy(*keys).agg(*sums) for name, keys in _LEVELS.items()}
 
     def save(self, path: str) -> None:
@@ -62,13 +63,16 @@ class VolumeModel:
 
     def _guesses(self, hours: DataFrame, cautions: tuple[float, ...]) -> DataFrame:
         """One column ``_guess<i>`` for each caution."""
-        total, count = self.levels["all"].select("total", "hours").first()
+        overall = self.levels["all"].first()["usual"]
         rows = _with_calendar(hours)
-        guesses = [F.lit(total / count if count else None).cast("double") for _ in cautions]
+        guesses = [F.lit(overall).cast("double") for _ in cautions]
         for name, keys in _LEVELS.items():
-            rows = rows.join(self.levels[name].select(*keys, F.struct("total", "hours").alias(f"_{name}")), keys, "left")
+            rows = rows.join(self.levels[name].select(*keys, F.struct("usual", "hours").alias(f"_{name}")), keys, "left")
             own = F.col(f"_{name}")
-            guesses = [F.coalesce((own["total"] + c * g) / (own["hours"] + c), g) for c, g in zip(cautions, guesses)]
+            if name == "hour_of_day":
+                guesses = [F.coalesce(own["usual"], g) for g in guesses]
+            else:
+                guesses = [F.coalesce((own["hours"] * own["usual"] + c * g) / (own["hours"] + c), g) for c, g in zip(cautions, guesses)]
         return rows.select(*hours.columns, *(g.alias(f"_guess{i}") for i, g in enumerate(guesses)))
 
     def predict(self, hours: DataFrame) -> DataFrame:

@@ -245,7 +245,9 @@ def test_log_parsers(spark):
         "sda    1.00 2.00 30.00 40.00 0.00  0.00   0.00  0.00  0.50    0.50    0.01   30.00    20.00    0.10  7.50",
         "loop0  0.00 0.00 0.00 0.00 0.00  0.00   0.00  0.00  0.00    0.00    0.00   0.00    0.00    0.00  0.00"])
     disk = sorted((r.sample_no, r.device, r.read_kbs, r.write_kbs, r.util) for r in L.disk_samples(io).collect())
-    assert disk == [(1, "sdb", None, None, None), (2, "sda", 30.0, 40.0, 7.5)]
+    assert disk == [(1, "sdb", None, None, 1.0), (2, "sda", 30.0, 40.0, 7.5)]
+    garbled = _log(spark, "iostat", ["Device rkB/s wkB/s %util", "sda 5d 2.0 1.5", "sda 3.0 x 5d"])
+    assert [tuple(r)[3:] for r in L.disk_samples(garbled).orderBy("sample_no").collect()] == [(None, 2.0, 1.5), (3.0, None, None)]
     trail = [r.value for r in L.trailing_value_series(io).orderBy("line_no").collect()]
     assert trail == [1.0, 85.0, 7.5, 0.0]
     net = _log(spark, "ifstat", ["  Time           eth0", "HH:MM:SS   KB/s in  KB/s out",
@@ -285,7 +287,8 @@ def test_options_distinct_walks_fallback_time_drop_and_changelog(spark):
 
 def test_message_values_must_be_one_json_object(spark):
     # Deliberately broken values, made up for the test.
-    values = ['{"a": 1}', '{"a": 1} xyz', '{"a": 1}{"a": 2}', "{'a': 1}", '{"a": 1}] x', '[{"a": 1}]', '{"a": 1', "", None, ' {"a": NaN} ', "{}"]
+    values = ['{"a": 1}', '{"a": 1} xyz', '{"a": 1}{"a": 2}', "{'a': 1}", '{"a": 1}] x', '[{"a": 1}]', '{"a": 1', "", None, ' {"a": NaN} ', "{}",
+              '{"a": 1}] x {}', '{"a": 1}, {"a": 2}', '{"a": 1}] [{}', '{"a": 1},{}']
     rows = spark.createDataFrame(list(enumerate(values)), "i int, msg_value string")
     found = {r.i: (r.value_ok, r.a) for r in decode_json_fields(rows, ["a"]).collect()}
     assert [i for i in found if found[i][0]] == [0, 9, 10]

@@ -122,3 +122,21 @@ def test_log_files_become_runs(spark, scratch_dir):
         f.write("HH:MM:SS   KB/s in  KB/s out\n10:00:01 1.5 2.5\n")
     lines = read_log_lines(spark, os.path.join(scratch_dir, "r7_before.log"), "ifstat")
     assert [tuple(r) for r in L.network_samples(lines).collect()] == [("r7_before", 1, "10:00:01", 1.5, 2.5)]
+
+
+def test_lines_are_numbered_across_splits(spark, scratch_dir):
+    """A file read by many tasks, one without a final line feed, an empty one
+    and lines that end in a carriage return."""
+    texts = {"long.txt": [f"line {i}" if i % 7 else "" for i in range(5000)], "odd.txt": ["a\r", "", "b"], "none.txt": []}
+    for name, lines in texts.items():
+        with open(f"{scratch_dir}/{name}", "w", newline="") as f:
+            f.write("\n".join(lines) + ("\n" if name == "long.txt" else ""))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        got = read_text_lines(spark, scratch_dir)
+        assert spark.read.text(scratch_dir).rdd.getNumPartitions() > 5
+        rows = sorted(map(tuple, got.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert rows == sorted((name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1))
