@@ -8,6 +8,7 @@ precision and joined into components.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -91,8 +92,8 @@ def link_embeddings(vectors: DataFrame, *, vec_id: str = "vec_id", embedding: st
     length never link.  Rows that repeat an id are one vector, the first in
     sorting order.  Other columns are ignored.
 
-    Work per label grows with the number of its shards squared; all of them
-    run in parallel, with two shards in memory at a time.  Only link counts
+    The graph of a shard is built once and stored.  Searches of a label grow
+    with the number of its shards squared; all of them run in parallel, with two shards in memory at a time.  Only link counts
     and a spanning forest of the links leave a task.
     """
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("v"),
@@ -104,11 +105,13 @@ def link_embeddings(vectors: DataFrame, *, vec_id: str = "vec_id", embedding: st
     dealt = usable.join(sizes, ["label", "width"]).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.col("shards")))
 
     def gather(own: pd.DataFrame) -> pd.DataFrame:
+        vectors = np.stack(own["v"])
+        graph = pickle.dumps(SmallWorld(_unit(vectors).astype(np.float32)))
         return pd.DataFrame({"label": own["label"].iloc[:1], "width": own["width"].iloc[:1], "shard": own["shard"].iloc[:1],
-                             "ids": [own["vec_id"].to_numpy(np.int64).tobytes()], "vectors": [np.stack(own["v"]).tobytes()]})
+                             "ids": [own["vec_id"].to_numpy(np.int64).tobytes()], "vectors": [vectors.tobytes()], "graph": [graph]})
 
     shards = cut_lineage(dealt.select("label", "width", "shard", "vec_id", "v").groupBy("label", "width", "shard").applyInPandas(
-        gather, "label string, width int, shard long, ids binary, vectors binary"))
+        gather, "label string, width int, shard long, ids binary, vectors binary, graph binary"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         built, index = None, None
@@ -118,7 +121,7 @@ def link_embeddings(vectors: DataFrame, *, vec_id: str = "vec_id", embedding: st
                 ids, other = (np.frombuffer(batch.column(c)[i].as_py(), np.int64) for c in ("ids", "other_ids"))
                 mine, theirs = (_unit(np.frombuffer(batch.column(c)[i].as_py(), np.float64).reshape(-1, width)) for c in ("vectors", "other_vectors"))
                 if built != (ids[0], len(ids)):
-                    built, index = (ids[0], len(ids)), SmallWorld(mine.astype(np.float32))
+                    built, index = (ids[0], len(ids)), pickle.loads(batch.column("graph")[i].as_py())
                 # Single precision may err by a little; the exact cosine decides.
                 q, v = shard_links(index, theirs.astype(np.float32), least - 1e-5)
                 exact = np.concatenate([np.einsum("nd,nd->n", theirs[q[k:k + 65536]], mine[v[k:k + 65536]]) for k in range(0, len(q), 65536)] or [np.empty(0)])
@@ -133,7 +136,7 @@ def link_embeddings(vectors: DataFrame, *, vec_id: str = "vec_id", embedding: st
     pairs = shards.join(shards.select("label", "width", F.col("shard").alias("other_shard"), F.col("ids").alias("other_ids"),
                                       F.col("vectors").alias("other_vectors")), ["label", "width"])
     found = cut_lineage(pairs.repartition(F.col("label"), F.col("width"), F.col("shard"), F.col("other_shard"))
-                        .select("width", "ids", "vectors", "other_ids", "other_vectors").mapInArrow(search, "a long, b long, n long"))
+                        .select("width", "ids", "vectors", "graph", "other_ids", "other_vectors").mapInArrow(search, "a long, b long, n long"))
     counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
     groups = connected_components(found.select("a", "b"))
     return (rows.select("vec_id").join(counts, "vec_id", "left").join(groups, F.col("vec_id") == F.col("node"), "left")

@@ -85,23 +85,31 @@ def _gamma_quantiles(n: int) -> np.ndarray:
 
 _GAMMA = _gamma_quantiles(1 << 16)
 _LOG_GAMMA = np.log(_GAMMA)
+_SLICE = 1 << 14
 
 
 def signature(keys: np.ndarray, weight: np.ndarray, samples: int) -> np.ndarray:
     """Improved consistent weighted sampling: for every sample the shingle and
     the step of its weight that come first.  Two sets agree in a sample with
-    probability equal to their weighted Jaccard similarity."""
+    probability equal to their weighted Jaccard similarity.  Shingles are
+    taken in slices, so memory does not grow with the text."""
     seeds = mix(np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    bits = keys * (seeds | np.uint64(1))[:, None]
-    bits ^= bits >> np.uint64(32)
-    bits *= np.uint64(0xBF58476D1CE4E5B9)
-    # Sixteen bits each draw two gamma variables and a shift from 0 to 1.
-    draws = bits.view(np.uint16).reshape(samples, len(keys), 4)
-    r, log_c, shift = _GAMMA.take(draws[..., 1]), _LOG_GAMMA.take(draws[..., 2]), draws[..., 3] * np.float32(2 ** -16)
-    step = np.floor(np.log(weight).astype(np.float32) / r + shift)
-    first = np.argmin(log_c - r * (step - shift + np.float32(1)), axis=1)
-    at = np.arange(samples)
-    return mix(keys[first] + step[at, first].astype(np.int64).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    least, found, at = np.full(samples, np.inf, np.float32), np.zeros(samples, np.uint64), np.arange(samples)
+    for start in range(0, len(keys), _SLICE):
+        own = keys[start:start + _SLICE]
+        bits = own * (seeds | np.uint64(1))[:, None]
+        bits ^= bits >> np.uint64(32)
+        bits *= np.uint64(0xBF58476D1CE4E5B9)
+        # Sixteen bits each draw two gamma variables and a shift from 0 to 1.
+        draws = bits.view(np.uint16).reshape(samples, len(own), 4)
+        r, log_c, shift = _GAMMA.take(draws[..., 1]), _LOG_GAMMA.take(draws[..., 2]), draws[..., 3] * np.float32(2 ** -16)
+        step = np.floor(np.log(weight[start:start + _SLICE]).astype(np.float32) / r + shift)
+        order = log_c - r * (step - shift + np.float32(1))
+        first = np.argmin(order, axis=1)
+        sooner = order[at, first] < least
+        least[sooner] = order[at, first][sooner]
+        found[sooner] = mix(own[first] + step[at, first].astype(np.int64).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))[sooner]
+    return found
 
 
 def weighted_set(text: str, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
