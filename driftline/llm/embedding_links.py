@@ -110,7 +110,10 @@ def link_embeddings(vectors: DataFrame, *, vec_id: str = "vec_id", embedding: st
         return pd.DataFrame({"label": own["label"].iloc[:1], "width": own["width"].iloc[:1], "shard": own["shard"].iloc[:1],
                              "ids": [own["vec_id"].to_numpy(np.int64).tobytes()], "vectors": [vectors.tobytes()], "graph": [graph]})
 
-    shards = cut_lineage(dealt.select("label", "width", "shard", "vec_id", "v").groupBy("label", "width", "shard").applyInPandas(
+    # Building is the costly part, so about every shard gets a task of its own.
+    count = sizes.agg(F.sum("shards")).first()[0] or 1
+    dealt = dealt.select("label", "width", "shard", "vec_id", "v").repartition(2 * count, "label", "width", "shard")
+    shards = cut_lineage(dealt.groupBy("label", "width", "shard").applyInPandas(
         gather, "label string, width int, shard long, ids binary, vectors binary, graph binary"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
