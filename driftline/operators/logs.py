@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.functions.numeric import as_double
+from driftline.functions.numeric import as_double, finite_or_null
 from driftline.functions.scan import Run, running
 from driftline.functions.text import CLOCK_PATTERN, is_decimal, tokens
 
@@ -65,6 +65,31 @@ def cpu_memory_samples(lines: DataFrame) -> DataFrame:
                     _value_before(F.col("_mem"), "used").alias("used_mib"))
 
 
+def process_usage(lines: DataFrame) -> DataFrame:
+    """Samples, processor and memory use of each process, from the tables that
+    ``top`` prints: a ``PID`` header and the lines up to the next header, blank
+    line or snapshot.  Values stand where that header has their names; lines
+    shorter than it are left out, tokens that are no numbers do not count."""
+    t = _tool(lines, "top").withColumn("_t", tokens(F.col("line")))
+    header = F.coalesce(F.get("_t", F.lit(0)) == "PID", F.lit(False))
+    over = (F.size("_t") == 0) | F.col("line").startswith("top -")
+    t = t.withColumns({"_is_header": header, "_edge": F.when(header, F.col("line")).when(over, "")})
+    scanned = running(t, ["line_no"], [Run("_header", "last", "_edge")], keys=["run"])
+    rows = scanned.where("not _is_header and _header <> ''").withColumn("_ht", tokens(F.col("_header"))).where("size(_t) >= size(_ht)")
+
+    def under(name: str) -> F.Column:
+        at = F.array_position("_ht", name).cast("int")
+        return F.when(at > 0, F.get("_t", at - 1))
+
+    at = F.array_position("_ht", "COMMAND").cast("int")
+    command = F.when(at > 0, F.array_join(F.slice("_t", F.greatest(at, F.lit(1)), F.size("_t")), " "))
+    values = rows.select("run", under("PID").alias("pid"), command.alias("command"),
+                         finite_or_null(as_double(under("%CPU"))).alias("cpu"), finite_or_null(as_double(under("%MEM"))).alias("memory"))
+    return values.groupBy("run", "pid", "command").agg(
+        F.count("*").alias("samples"), F.avg("cpu").alias("avg_cpu"), F.max("cpu").alias("max_cpu"),
+        F.avg("memory").alias("avg_memory"), F.max("memory").alias("max_memory"))
+
+
 def disk_samples(lines: DataFrame) -> DataFrame:
     """Device lines (``sd``, ``vd``, ``nvme``) with read and write kB/s
     found under ``rkB/s`` and ``wkB/s`` of the latest ``Device`` header, and

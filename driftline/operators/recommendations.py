@@ -1,4 +1,4 @@
-"""Movies that a member's friends have watched."""
+"""Movies that a member's friends have watched, and movies with the same viewers."""
 
 from __future__ import annotations
 
@@ -29,3 +29,24 @@ def friend_recommendations(relations: DataFrame, most: int = 5) -> DataFrame:
     order = Window.partitionBy("member_id").orderBy(F.desc("friends_watched"), F.desc_nulls_last("friends_rating"), "movie_id")
     return unseen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
         "member_id", "rank", "movie_id", "friends_watched", "friends_rating")
+
+
+def also_watched(relations: DataFrame, most: int = 5) -> DataFrame:
+    """``movie_id, rank, similar_id, shared_viewers, similarity``: the movies
+    that share most viewers with each, in proportion to the viewers of either.
+
+    Viewings are made distinct first, and each pair of movies is counted once,
+    in the tasks that find it.  A member adds at most the square of the number
+    of movies there are, however popular these may be.
+    """
+    viewed = relations.where("rel_type = 'VIEWED'").select(F.col("src_id").alias("member_id"), F.col("dst_id").alias("movie_id")).distinct()
+    viewers = viewed.groupBy("movie_id").agg(F.count("*").alias("viewers"))
+    pairs = (viewed.join(viewed.withColumnRenamed("movie_id", "similar_id"), "member_id").where("movie_id < similar_id")
+             .groupBy("movie_id", "similar_id").agg(F.count("*").alias("shared_viewers")))
+    known = pairs.join(viewers, "movie_id").join(viewers.select(F.col("movie_id").alias("similar_id"), F.col("viewers").alias("others")), "similar_id")
+    alike = (F.col("shared_viewers") / (F.col("viewers") + F.col("others") - F.col("shared_viewers"))).alias("similarity")
+    ways = F.explode(F.array(F.struct("movie_id", "similar_id"), F.struct(F.col("similar_id").alias("movie_id"), F.col("movie_id").alias("similar_id"))))
+    both = known.select(ways.alias("p"), "shared_viewers", alike).select("p.*", "shared_viewers", "similarity")
+    order = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), F.desc("shared_viewers"), "similar_id")
+    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
+        "movie_id", "rank", "similar_id", "shared_viewers", "similarity")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.operators import graph as G
-from driftline.operators.recommendations import friend_recommendations
+from driftline.operators.ratings import RatingModel, rated_pairs
+from driftline.operators.recommendations import also_watched, friend_recommendations
 from driftline.session import new_output_dir, table
 from driftline.sources.sinks import write_parquet
 
@@ -100,3 +101,23 @@ def movie_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = table(spark, data_dir, "movies").select("movie_id", "title")
     found = friend_recommendations(table(spark, data_dir, "graph_rels"))
     return found.join(titles, "movie_id", "left").select("member_id", "rank", "movie_id", "title", "friends_watched", "friends_rating")
+
+
+def also_watched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie, the five with the most similar viewers."""
+    titles = table(spark, data_dir, "movies").select(F.col("movie_id").alias("similar_id"), F.col("title").alias("similar_title"))
+    found = also_watched(table(spark, data_dir, "graph_rels"))
+    return found.join(titles, "similar_id", "left").select("movie_id", "rank", "similar_id", "similar_title", "shared_viewers", "similarity")
+
+
+def rating_prediction_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn members' taste from their ratings and store the model; returns
+    each rated pair with what the other ratings alone predict.  The root mean
+    square error is written beside it."""
+    out = output_dir or new_output_dir(spark, "rating_prediction")
+    pairs = write_parquet(rated_pairs(table(spark, data_dir, "graph_rels")), f"{out}/ratings")
+    RatingModel.fit(pairs).save(f"{out}/model")
+    predicted = write_parquet(RatingModel.load(spark, f"{out}/model").predict(pairs), f"{out}/predictions")
+    error = F.sqrt(F.avg(F.pow(F.col("predicted_rating") - F.col("actual_rating"), F.lit(2)))).alias("root_mean_square_error")
+    write_parquet(predicted.agg(F.count("*").alias("pairs"), error), f"{out}/error")
+    return predicted

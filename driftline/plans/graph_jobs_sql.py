@@ -77,3 +77,18 @@ named AS (
   LEFT JOIN actors a ON a.actor_id = steps.node_id)
 SELECT path AS node_ids, list(text ORDER BY pos) AS connection_path, lvl::INTEGER AS hop_count
 FROM named GROUP BY path, lvl"""
+
+
+ALSO_WATCHED_MOVIES = """
+WITH v AS (SELECT DISTINCT src_id AS member, dst_id AS movie FROM graph_rels WHERE rel_type = 'VIEWED'),
+n AS (SELECT movie, count(*) AS viewers FROM v GROUP BY movie),
+s AS (
+  SELECT a.movie AS movie_id, b.movie AS similar_id, count(*) AS shared_viewers
+  FROM v a JOIN v b ON a.member = b.member AND a.movie <> b.movie GROUP BY ALL),
+r AS (
+  SELECT s.*, shared_viewers / (x.viewers + y.viewers - shared_viewers) AS similarity
+  FROM s JOIN n x ON x.movie = s.movie_id JOIN n y ON y.movie = s.similar_id),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, shared_viewers DESC, similar_id) AS rank FROM r)
+SELECT k.movie_id, rank, similar_id, title AS similar_title, shared_viewers, similarity
+FROM k LEFT JOIN movies m ON m.movie_id = k.similar_id WHERE rank <= 5"""

@@ -90,3 +90,8 @@ def run_resource_report_job(spark: SparkSession, data_dir: str, output_dir: str
     write_parquet(L.network_summary(net), f"{out}/network_summary")
     write_parquet(L.cpu_memory_summary(top), f"{out}/cpu_memory_summary")
     return write_parquet(L.resource_report(top, disk, net), f"{out}/report")
+
+
+def process_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processor and memory use of every process during a run."""
+    return L.process_usage(_lines(spark, data_dir))

@@ -112,3 +112,25 @@ n AS (SELECT run, avg(kb_in) n1, max(kb_in) n2 FROM net GROUP BY run)
 SELECT coalesce(c.run, d.run, n.run) AS run, a1 AS avg_busy_cpu, a2 AS max_busy_cpu, a3 AS avg_used_mib,
        a4 AS max_used_mib, d1 AS avg_read_kbs, d2 AS max_util, n1 AS avg_kb_in, n2 AS max_kb_in
 FROM c FULL JOIN d ON d.run = c.run FULL JOIN n ON n.run = coalesce(c.run, d.run)"""
+
+
+PROCESS_USAGE = rf"""
+WITH t AS (
+  SELECT run, line_no, line, regexp_extract_all(line, '\S+') AS tk FROM monitor_lines WHERE tool = 'top'),
+e AS (
+  SELECT *, coalesce(tk[1] = 'PID', false) AS is_header,
+         last_value(CASE WHEN tk[1] = 'PID' THEN line WHEN len(tk) = 0 OR starts_with(line, 'top -') THEN '' END IGNORE NULLS)
+           OVER (PARTITION BY run ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS header
+  FROM t),
+p AS (
+  SELECT *, regexp_extract_all(header, '\S+') AS names FROM e WHERE NOT is_header AND header <> ''),
+v AS (
+  SELECT run, tk[list_position(names, 'PID')] AS pid, array_to_string(tk[list_position(names, 'COMMAND'):], ' ') AS command,
+         tk[list_position(names, '%CPU')] AS cpu, tk[list_position(names, '%MEM')] AS memory
+  FROM p WHERE len(tk) >= len(names)),
+n AS (
+  SELECT run, pid, command, CASE WHEN regexp_full_match(cpu, '{_DEC}') THEN cpu::DOUBLE END AS cpu,
+         CASE WHEN regexp_full_match(memory, '{_DEC}') THEN memory::DOUBLE END AS memory FROM v)
+SELECT run, pid, command, count(*) AS samples, avg(cpu) AS avg_cpu, max(cpu) AS max_cpu, avg(memory) AS avg_memory,
+       max(memory) AS max_memory
+FROM n GROUP BY run, pid, command"""

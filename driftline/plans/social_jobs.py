@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from driftline.operators import posts as P
 from driftline.operators import social as S
+from driftline.operators import trends
 from driftline.session import new_output_dir, table
 from driftline.sources.sinks import write_parquet
 from driftline.streaming.batches import deliver, table_glob
@@ -232,3 +233,16 @@ def social_post_loader_job(spark: SparkSession, data_dir: str, output_dir: str |
     write_parquet(P.post_messages(records), f"{out}/messages", partition_by=["topic"])
     write_parquet(records.groupBy("file_name").agg(F.count(F.lit(1)).alias("records")), f"{out}/file_counts")
     return records.select("file_name", "_record_id", "message_key", "_source")
+
+
+def post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments, commenters, likes, replies and time span of each comment thread."""
+    return trends.post_engagement(_comments(spark, data_dir))
+
+
+def trending_hashtags_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per hour, the ten hashtags that gained most tweets over the hour before;
+    the hourly tweets of every hashtag are written beside it."""
+    out = output_dir or new_output_dir(spark, "trending_hashtags")
+    hours = write_parquet(trends.hashtag_hours(S.tweet_events(table(spark, data_dir, "tweet_messages"))), f"{out}/hashtag_hours")
+    return trends.trending(hours)

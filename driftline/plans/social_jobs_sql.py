@@ -171,3 +171,22 @@ POST_KEYS = _CLEAN + " SELECT file_name, row_index, message_key FROM pk"
 SOCIAL_POST_LOADER_JOB = _CLEAN + """
 SELECT file_name, row_index AS _record_id, message_key,
        CASE WHEN starts_with(file_name, 'twitter') THEN 'twitter' ELSE 'facebook' END AS _source FROM pk"""
+
+
+POST_ENGAGEMENT = _COMMENTS + """
+SELECT post_id, count(*) AS comments, count(DISTINCT user_name) AS commenters, coalesce(sum(num_likes), 0) AS likes,
+       coalesce(sum(num_replies), 0) AS replies, min(event_time) AS first_comment, max(event_time) AS last_comment
+FROM ce WHERE value_ok AND post_id <> '' GROUP BY post_id"""
+
+TRENDING_HASHTAGS_JOB = _TWEETS + """,
+tg AS (
+  SELECT DISTINCT topic, msg_partition, msg_offset, make_timestamp(epoch_us(event_time) // 3600000000 * 3600000000) AS hour_start,
+         ltrim(trim(unnest(tags), ' '), '#') AS hashtag
+  FROM e),
+hc AS (SELECT hour_start, hashtag, count(*) AS tweets FROM tg WHERE hashtag <> '' GROUP BY ALL),
+g AS (
+  SELECT c.*, coalesce(p.tweets, 0) AS previous_tweets
+  FROM hc c LEFT JOIN hc p ON p.hashtag = c.hashtag AND p.hour_start = c.hour_start - INTERVAL 1 HOUR)
+SELECT hour_start, row_number() OVER (PARTITION BY hour_start ORDER BY tweets - previous_tweets DESC, tweets DESC, hashtag) AS rank,
+       hashtag, tweets, previous_tweets
+FROM g WHERE tweets > previous_tweets QUALIFY rank <= 10"""

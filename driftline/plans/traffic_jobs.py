@@ -10,6 +10,7 @@ from driftline.functions.scan import keep
 from driftline.operators import report as R
 from driftline.operators import sensor_export as X
 from driftline.operators import traffic as T
+from driftline.operators import traffic_patterns as P
 from driftline.operators.delivery import delivery_audit, missing_ranges, undecodable_messages
 from driftline.operators.forecast import VolumeModel
 from driftline.operators.sensor_gaps import sensor_outages as silent_windows
@@ -353,3 +354,25 @@ def topic_delivery_audit_job(spark: SparkSession, data_dir: str, output_dir: str
         bad = write_parquet(undecodable_messages(messages), f"{out}/quarantine/{name}")
         audits.append(delivery_audit(messages, bad).select(F.lit(name).alias("table_name"), "*"))
     return audits[0].union(audits[1]).union(audits[2])
+
+
+def traffic_incident_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Join a sensor's alerts that follow each other within an hour into one
+    incident; each alert is written with the start of its incident."""
+    out = output_dir or new_output_dir(spark, "traffic_incidents")
+    alerts = write_parquet(traffic_alerts(spark, data_dir), f"{out}/alerts")
+    return P.incidents(write_parquet(P.with_incidents(alerts), f"{out}/incident_alerts"))
+
+
+def unusual_traffic_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hours in which a sensor counted far more or less than it usually does at
+    that time of day; what is usual is written beside it."""
+    out = output_dir or new_output_dir(spark, "unusual_traffic")
+    known = write_parquet(P.with_usual_volume(_hourly(spark, data_dir)), f"{out}/hours")
+    write_parquet(known.select("sensor_id", "hour_of_day", "usual_volume", "spread").distinct(), f"{out}/usual_volumes")
+    return P.unusual_hours(known)
+
+
+def peak_hour_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each intersection's busiest hour per date and how evenly traffic filled it."""
+    return P.peak_hours(_readings(spark, data_dir))

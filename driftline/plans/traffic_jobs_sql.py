@@ -349,3 +349,31 @@ SEQUENCE_READINGS = _CLEAN + """
 SELECT row_number() OVER (ORDER BY read_date NULLS FIRST, record_id NULLS FIRST) AS sequence_id, record_id, read_date,
        coalesce(intersection_name, 'unknown') || '_' || coalesce(direction, 'unknown') AS message_key, volume
 FROM c"""
+
+
+TRAFFIC_INCIDENT_JOB = "WITH " + _RECENT + """,
+g AS (
+  SELECT *, alert_time > lag(alert_time) OVER (PARTITION BY sensor_id ORDER BY alert_time) + INTERVAL 1 HOUR AS opens FROM al),
+i AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY sensor_id ORDER BY alert_time) AS incident FROM g)
+SELECT sensor_id, min(alert_time) AS incident_start, max(alert_time) AS incident_end,
+       count(*) FILTER (WHERE alert_type = 'HIGH_VOLUME') AS high_volume_alerts,
+       count(*) FILTER (WHERE alert_type = 'VOLUME_DROP') AS volume_drop_alerts, max(volume) AS max_volume
+FROM i GROUP BY sensor_id, incident"""
+
+UNUSUAL_TRAFFIC_JOB = "WITH " + _HOURLY + """,
+c AS (SELECT *, hour_key[-2:] AS hod, CAST(hourly_avg_volume AS DECIMAL(18, 2))::DECIMAL(24, 4) AS v FROM h),
+u AS (SELECT sensor_id, hod, median(v) AS usual FROM c GROUP BY ALL),
+s AS (SELECT sensor_id, hod, usual, median(abs(v - usual)) AS spread FROM c JOIN u USING (sensor_id, hod) GROUP BY ALL)
+SELECT sensor_id, hour_key, hourly_avg_volume, usual::DOUBLE AS usual_volume, spread::DOUBLE AS spread
+FROM c JOIN s USING (sensor_id, hod) WHERE spread > 0 AND abs(v - usual) > 5 * spread"""
+
+PEAK_HOUR_REPORT_JOB = "WITH " + _READINGS + """,
+qh AS (
+  SELECT upper(trim(intersection_name, ' ')) AS intersection, CAST(read_time AS DATE) AS date,
+         date_part('hour', read_time) * 4 + date_part('minute', read_time) // 15 AS quarter, sum(volume) AS volume
+  FROM r GROUP BY ALL),
+w AS (
+  SELECT intersection, date, k, sum(volume)::BIGINT AS total, max(volume)::BIGINT AS top
+  FROM qh JOIN range(93) t(k) ON quarter BETWEEN k AND k + 3 WHERE intersection <> '' GROUP BY ALL)
+SELECT intersection, date, date + to_minutes(15 * k) AS peak_start, total AS peak_volume, total / (4 * top) AS peak_hour_factor
+FROM w WHERE total > 0 QUALIFY row_number() OVER (PARTITION BY intersection, date ORDER BY total DESC, k) = 1"""
