@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from driftline.llm.word_hashes import mix, shingles, word_hashes
 
 BACKOFF = 0.4
+#: Bits of an n-gram's key.  Among 10**11 different n-grams, one in a million
+#: shares its key with another; each byte less saves a sixth of what is moved.
+KEY_BITS = 56
 #: Characters of text in a chunk; a task holds about 30 bytes for each.
 CHUNK_CHARS = 6_000_000
 
@@ -31,7 +34,7 @@ def ngrams(text: str, order: int) -> list[np.ndarray]:
     """For each order from 0 the key of the n-gram that starts at every word.
     The one n-gram of order 0 is empty and occurs once a word."""
     words = word_hashes(text)
-    return [np.zeros(len(words), np.uint64), *(mix(shingles(words, n) + np.uint64(n)) for n in range(1, order + 1))]
+    return [np.zeros(len(words), np.uint64), *(mix(shingles(words, n) + np.uint64(n)) >> np.uint64(64 - KEY_BITS) for n in range(1, order + 1))]
 
 
 def backoff_score(counts: list[np.ndarray]) -> float:
@@ -103,7 +106,7 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str =
     chunks = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // chunk_chars + 1
     dealt_by = F.coalesce(F.col("doc_id").cast("string"), "text")
     dealt = texts.select("doc_id", "text", F.pmod(F.xxhash64(dealt_by), F.lit(chunks)).alias("chunk"))
-    starts = np.array([k * 2 ** 64 // chunks for k in range(chunks)], np.uint64)
+    starts = np.array([k * 2 ** KEY_BITS // chunks for k in range(chunks)], np.uint64)
 
     def count(docs: pa.Table) -> pa.Table:
         keys, counts = np.unique(np.concatenate([g for t in docs.column("text") for g in ngrams(t.as_py() or "", order)]), return_counts=True)
