@@ -7,7 +7,8 @@ frequency, and every order given up costs a fixed factor.
 
 Documents are dealt into chunks.  A chunk counts its n-grams before they are
 moved and sends each partition of the count tables one block of sorted keys;
-the totals come back in the same order, so no key travels twice.
+how often others have each key comes back in the same order, so no key travels
+twice and n-grams that one chunk alone has come back as zeros.
 """
 
 from __future__ import annotations
@@ -53,13 +54,13 @@ def backoff_score(counts: list[np.ndarray]) -> float:
 
 
 def to_bytes(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with all lowest bytes first, then all second bytes and so
-    on: the many zero bytes of small numbers lie together and compress away."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers, compressed, with all lowest bytes first, then all second
+    bytes and so on, so that the many zero bytes of small numbers lie together."""
+    return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
 def from_bytes(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    return np.frombuffer(pa.input_stream(pa.py_buffer(data), compression="zstd").read(), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
 def counts_elsewhere(docs: list[list[np.ndarray]], index: np.ndarray, totals: np.ndarray) -> Iterator[list[np.ndarray]]:
@@ -121,22 +122,22 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", doc_text: str =
         keys = [np.cumsum(from_bytes(b.as_py()), dtype=np.uint64) for b in blocks.column("keys")]
         edges = np.cumsum([0, *map(len, keys)])
         _, index = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(index, np.concatenate([from_bytes(b.as_py()) for b in blocks.column("counts")]))[index]
+        counts = np.concatenate([from_bytes(b.as_py()) for b in blocks.column("counts")])
+        others = np.bincount(index, counts)[index] - counts
         return pa.table({"chunk": blocks.column("chunk"), "part": blocks.column("part"),
-                         "totals": pa.array([to_bytes(totals[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())})
+                         "others": pa.array([to_bytes(others[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())})
 
     def score(docs: pa.Table, tables: pa.Table) -> pa.Table:
         grams = [ngrams(t.as_py() or "", order) for t in docs.column("text")]
-        keys, index = np.unique(np.concatenate([g for doc in grams for g in doc]), return_inverse=True)
-        totals = np.zeros(0, np.int64)
-        if len(keys):
-            totals = np.concatenate([from_bytes(b.as_py()) for b in tables.sort_by("part").column("totals")]).astype(np.int64)
+        _, index, totals = np.unique(np.concatenate([g for doc in grams for g in doc]), return_inverse=True, return_counts=True)
+        if len(totals):
+            totals += np.concatenate([from_bytes(b.as_py()) for b in tables.sort_by("part").column("others")]).astype(np.int64)
         scores = [backoff_score(counts) for counts in counts_elsewhere(grams, index, totals)]
         return pa.table({"doc_id": docs.column("doc_id"), "n_words": pa.array([len(doc[0]) for doc in grams], pa.int64()),
                          "log_score": pa.array(scores, pa.float64())})
 
     blocks = dealt.groupBy("chunk").applyInArrow(count, "chunk long, part long, keys binary, counts binary")
-    tables = blocks.groupBy("part").applyInArrow(add_up, "chunk long, part long, totals binary")
+    tables = blocks.groupBy("part").applyInArrow(add_up, "chunk long, part long, others binary")
     scored = (dealt.groupBy("chunk").cogroup(tables.groupBy("chunk"))
               .applyInArrow(score, f"doc_id {kind}, n_words long, log_score double"))
     return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
