@@ -23,18 +23,18 @@ def _turned(links: DataFrame, by: tuple[str, ...]) -> DataFrame:
 
 def hand_on(labels: DataFrame, links: DataFrame, by: tuple[str, ...] = BY, steps: int = 3) -> DataFrame:
     """``node_id, label`` where each node has the least label of all nodes that
-    reach it, itself included; nodes without a label have null."""
-    now, moved = labels, 1
+    reach it, itself included; nodes without a label have null.  Only labels
+    that changed in the step before are sent on."""
+    now, moved = labels.withColumn("fresh", F.col("label").isNotNull()), True
     while moved:
-        new = now.withColumn("before", F.col("label"))
         for _ in range(steps):
-            sent = links.join(new.where("label is not null").select(*by, F.col("node_id").alias("source"), "label"), [*by, "source"])
+            sent = links.join(now.where("fresh").select(*by, F.col("node_id").alias("source"), "label"), [*by, "source"])
             got = sent.groupBy(*by, F.col("target").alias("node_id")).agg(F.min("label").alias("got"))
-            new = new.join(got, [*by, "node_id"], "left").withColumn("label", F.least("label", "got")).drop("got")
-        new = stored(new, "labels")
-        moved = new.where("not label <=> before").limit(1).count()
-        now = new.drop("before")
-    return now
+            better = F.col("got").isNotNull() & (F.col("label").isNull() | (F.col("got") < F.col("label")))
+            now = now.join(got, [*by, "node_id"], "left").withColumns({"fresh": better, "label": F.least("label", "got")}).drop("got")
+        now = stored(now, "labels")
+        moved = not now.where("fresh").isEmpty()
+    return now.drop("fresh")
 
 
 def core(links: DataFrame, nodes: DataFrame, by: tuple[str, ...] = BY) -> DataFrame:
