@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from driftline.operators import link_blocks
 from driftline.operators.flow_zones import flow_zones
 from driftline.operators.ratings import RatingModel
 from driftline.plans import graph_jobs, network_jobs
@@ -52,6 +53,16 @@ def test_zones_of_many_small_networks(spark):
     assert got == {name: plain_zones(own) for name, own in networks.items()}
 
 
+def test_zones_over_many_parts(spark, monkeypatch):
+    """The best linked node is in a small set, so the core is found in what is left of its label."""
+    monkeypatch.setattr(link_blocks, "PART_LINKS", 10)
+    star = [(0, k) for k in range(1, 8)] + [(k, 0) for k in range(1, 4)]
+    ring = [(20 + k, 20 + (k + 1) % 12) for k in range(12)]
+    links = star + ring + [(2, 20), (25, 50), (60, 1)]
+    got = {r.node_id: r.zone for r in flow_zones(spark.createDataFrame([("net", *e) for e in links], "dataset string, source long, target long")).collect()}
+    assert got == plain_zones(links)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_zones_of_the_stored_networks(spark, data_root, scale, scratch_dir):
     edges = defaultdict(list)
